@@ -29,7 +29,9 @@ def _json_field(col: str, position: int) -> str:
     return f"CASE WHEN json_valid({col}) THEN json_extract_string({col}, '$.v.f[{position}].v') END"
 
 
-ROW_FIELDS_SQL = f"""
+def row_fields_sql(source: str = "web_events") -> str:
+    """Identified rows of ``source`` (a table name or a parenthesised query) with row fields."""
+    return f"""
 SELECT e.*,
   {_json_field('geo', 0)} AS city,
   {_json_field('geo', 1)} AS country,
@@ -37,10 +39,13 @@ SELECT e.*,
   {_json_field('device', 1)} AS brand,
   {SECONDS_SINCE_FIRST_TOUCH} AS seconds_since_first_touch,
   make_timestamp(event_timestamp - (((event_timestamp % 1000) + 1000) % 1000)) AS event_time
-FROM web_events e
+FROM {source} e
 WHERE user_pseudo_id IS NOT NULL
 """
 
+
+ROW_FIELDS_SQL = row_fields_sql()
+
 KEY_EVENT_USERS_SQL = f"""
 SELECT user_pseudo_id, count(*)::BIGINT AS key_events
 FROM web_events
@@ -91,10 +96,11 @@ def _top_value(value_expr: str, name: str) -> str:
   WHERE rn = 1)"""
 
 
-def _profiles_sql(cohort_only: bool) -> str:
-    having = f"WHERE a.key_events > 0" if cohort_only else ""
+def profiles_sql(cohort_only: bool, source: str = "web_events") -> str:
+    """Visitor profiles over the rows of ``source``; only key-event visitors when ``cohort_only``."""
+    having = "WHERE a.key_events > 0" if cohort_only else ""
     return f"""
-WITH r AS ({ROW_FIELDS_SQL}),
+WITH r AS ({row_fields_sql(source)}),
 a AS (
   SELECT user_pseudo_id,
     coalesce(bool_or(event_name IS NOT DISTINCT FROM 'purchase'), false) AS purchase,
@@ -136,8 +142,8 @@ LEFT JOIN mbrand ON a.user_pseudo_id = mbrand.user_pseudo_id
 """
 
 
-BUILD_USERS_SQL = _profiles_sql(cohort_only=True)
-BUILD_VISITOR_PROFILES_SQL = _profiles_sql(cohort_only=False)
+BUILD_USERS_SQL = profiles_sql(cohort_only=True)
+BUILD_VISITOR_PROFILES_SQL = profiles_sql(cohort_only=False)
 
 
 def _param_text(key: str) -> str:
@@ -181,13 +187,13 @@ def _lenient_date(text: str) -> str:
     return f"CAST(coalesce({parts}) AS DATE)"
 
 
-def _fact_source(event_name: str) -> str:
+def _fact_source(event_name: str, source: str = "web_events") -> str:
     return f"""
 SELECT user_pseudo_id, event_name, event_date AS event_date_text, event_timestamp, items,
   {SECONDS_SINCE_FIRST_TOUCH} AS seconds_since_first_touch,
   CASE WHEN json_valid(event_params) THEN json_extract(event_params, '$.v[*].v.f') END AS entries,
   CASE WHEN json_valid(items) THEN json_extract(items, '$.v[0].v.f[*].v') END AS item
-FROM web_events
+FROM {source}
 WHERE user_pseudo_id IS NOT NULL AND event_name = '{event_name}'
 """
 
@@ -196,11 +202,11 @@ _HOTEL = """coalesce(named_hotel, (SELECT h.hotel_name FROM hotel_hosts h
    WHERE h.host = nullif(regexp_extract(page_location, 'https?://([^/]+)', 1), '')))"""
 
 
-def _item_fact_sql(event_name: str, parse_date, priced: bool) -> str:
+def item_fact_sql(event_name: str, parse_date, priced: bool, source: str = "web_events") -> str:
     price = "price, " if priced else ""
     where = "WHERE price IS NOT NULL" if priced else ""
     return f"""
-WITH f AS ({_fact_source(event_name)}),
+WITH f AS ({_fact_source(event_name, source)}),
 g AS (
   SELECT *,
     {_clean(_param_text('hotelName'))} AS named_hotel,
@@ -219,11 +225,21 @@ FROM g {where}
 """
 
 
-BUILD_PURCHASES_SQL = _item_fact_sql("purchase", _iso_date, priced=True)
-BUILD_CART_ADDS_SQL = _item_fact_sql("add_to_cart", _lenient_date, priced=False)
+def purchases_sql(source: str = "web_events") -> str:
+    return item_fact_sql("purchase", _iso_date, priced=True, source=source)
+
 
-BUILD_NO_AVAILABILITY_SQL = f"""
-WITH f AS ({_fact_source('no_availability')}),
+def cart_adds_sql(source: str = "web_events") -> str:
+    return item_fact_sql("add_to_cart", _lenient_date, priced=False, source=source)
+
+
+BUILD_PURCHASES_SQL = purchases_sql()
+BUILD_CART_ADDS_SQL = cart_adds_sql()
+
+
+def no_availability_sql(source: str = "web_events") -> str:
+    return f"""
+WITH f AS ({_fact_source('no_availability', source)}),
 g AS (
   SELECT *,
     {_clean(_param_text('hotelName'))} AS named_hotel,
@@ -241,6 +257,9 @@ SELECT user_pseudo_id, {_HOTEL} AS hotel_name, check_in, check_out, occupancy, e
 FROM g
 """
 
+
+BUILD_NO_AVAILABILITY_SQL = no_availability_sql()
+
 BUILD_REFUNDS_SQL = f"""
 WITH f AS ({_fact_source('refund')})
 SELECT user_pseudo_id, event_name, event_date_text AS event_date, event_timestamp,
