@@ -105,3 +105,22 @@ class Export:
 
 def open_export(spark: SparkSession, data_dir: str) -> Export:
     return Export(spark, data_dir)
+
+
+def read_event_stream(
+    spark: SparkSession,
+    folder: str,
+    file_glob: Optional[str] = None,
+    max_files_per_trigger: Optional[int] = None,
+) -> DataFrame:
+    """Raw events as a stream of the Parquet files arriving in ``folder`` (oldest first).
+
+    ``file_glob`` restricts the files read (for a folder that also holds
+    other tables); ``max_files_per_trigger`` bounds each micro-batch.
+    """
+    reader = spark.readStream.schema(schemas.RAW_EVENTS).option("latestFirst", "false")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
