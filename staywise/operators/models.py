@@ -98,6 +98,18 @@ def perceptron(n_features: int, label: str = "conversion") -> MultilayerPerceptr
                                           layers=[n_features, 64, 32, 2], maxIter=300, seed=SEED)
 
 
+# Rows per partition of a training table: enough work per task to amortise
+# the per-iteration scheduling of iterative learners, small enough to spread
+# a large table over the cluster.
+ROWS_PER_TRAINING_PARTITION = 250_000
+
+
+def sized_for_training(df: DataFrame) -> DataFrame:
+    """Repartition a (materialised) training table to about ROWS_PER_TRAINING_PARTITION rows per task."""
+    n = df.count()
+    return df.repartition(max(1, -(-n // ROWS_PER_TRAINING_PARTITION)))
+
+
 def fit_with_encoding(train: DataFrame, spec: FE.FeatureSpec, learner, label: str,
                       weights: Optional[DataFrame] = None, extra_stages: Sequence = ()) -> FittedModel:
     """Fit the encoding on ``train``, then the learner on the encoded rows."""
@@ -106,7 +118,7 @@ def fit_with_encoding(train: DataFrame, spec: FE.FeatureSpec, learner, label: st
     data = train
     if weights is not None:
         data = S.with_weights(train, label, weights)
-    prepared = PipelineModel(stages + list(extra_stages)).transform(data)
+    prepared = PipelineModel(stages + list(extra_stages)).transform(sized_for_training(data))
     fitted = learner.fit(prepared)
     return FittedModel(PipelineModel(stages + list(extra_stages) + [fitted]), enc, fitted)
 
@@ -114,7 +126,7 @@ def fit_with_encoding(train: DataFrame, spec: FE.FeatureSpec, learner, label: st
 def fit_on_vectors(train_vectors: DataFrame, enc: FE.Encoding, learner) -> FittedModel:
     """Fit a learner on precomputed feature vectors (e.g. oversampled rows) and
     package it behind the encoding stages for scoring raw rows."""
-    fitted = learner.fit(train_vectors)
+    fitted = learner.fit(sized_for_training(train_vectors))
     return FittedModel(PipelineModel(enc.stages() + [fitted]), enc, fitted)
 
 

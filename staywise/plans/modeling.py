@@ -152,10 +152,18 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     return _oversampled(train, enc)
 
 
+def _materialised(spark, data_dir, purpose: str, df: DataFrame) -> DataFrame:
+    """Write an intermediate table under the workspace and read it back (cuts the lineage)."""
+    snap = workspace(spark, data_dir).begin(purpose)
+    table = snap.write("rows", df)
+    snap.commit()
+    return table
+
+
 def fit_forest_smote(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _parts(_split(spark, data_dir, 0.25))
     enc = FE.fit_encoding(train, FE.FeatureSpec())
-    grown = models.to_vector(_oversampled(train, enc))
+    grown = models.to_vector(_materialised(spark, data_dir, "oversampled_0.25", _oversampled(train, enc)))
     fm = models.fit_on_vectors(grown, enc, models.forest(LABEL))
     snap = _publish(spark, data_dir, "fit_forest_smote", None, {
         "scored": models.scored_rows(fm.transform(test), LABEL),
@@ -179,7 +187,7 @@ def train_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model: drop-first encoding, unscaled numbers, oversampled rows, boosted trees."""
     train, test = _parts(_split(spark, data_dir, 0.3))
     enc = FE.fit_encoding(train, FE.FeatureSpec(drop_first=True, scale=False))
-    grown = models.to_vector(_oversampled(train, enc))
+    grown = models.to_vector(_materialised(spark, data_dir, "oversampled_0.3", _oversampled(train, enc)))
     fm = models.fit_on_vectors(grown, enc, models.boosted(LABEL))
     test_rows = test.select(USER, *[c for c in test.columns if c != USER])
     snap = _publish(spark, data_dir, "train_conversion_model", fm, {
