@@ -107,10 +107,14 @@ def with_row_fields(events: DataFrame) -> DataFrame:
     ``city``/``country`` and device fields 0/1 give ``device_category`` /
     ``brand`` (unreadable JSON or a missing field gives null for that record).
     """
-    geo = R.record_fields(R.parse_record(F.col("geo")))
-    device = R.record_fields(R.parse_record(F.col("device")))
-    return events.select(
+    parsed = events.select(
         "*",
+        R.parse_record(F.col("geo")).alias("_geo"),
+        R.parse_record(F.col("device")).alias("_device"),
+    )
+    geo, device = R.record_fields(F.col("_geo")), R.record_fields(F.col("_device"))
+    return parsed.select(
+        *events.columns,
         C.event_time(F.col("event_timestamp")).alias("event_time"),
         C.seconds_between(F.col("event_timestamp"), F.col("user_first_touch_timestamp")).alias(
             "seconds_since_first_touch"
@@ -161,10 +165,15 @@ def ingest(events: DataFrame) -> DataFrame:
     valid JSON get the names of those columns in ``failed_columns`` (empty
     array when all parse).  Typed fields of a failed row are left null.
     """
-    geo = R.parse_record(F.col("geo"))
-    device = R.parse_record(F.col("device"))
-    params = R.parse_record_list(F.col("event_params"))
-    items = R.parse_record_list(F.col("items"))
+    parsed = events.select(
+        *schemas.RAW_EVENT_COLUMNS,
+        R.parse_record(F.col("geo")).alias("_geo"),
+        R.parse_record(F.col("device")).alias("_device"),
+        R.parse_record_list(F.col("event_params")).alias("_params"),
+        R.parse_record_list(F.col("items")).alias("_items"),
+    )
+    geo, device = F.col("_geo"), F.col("_device")
+    params, items = F.col("_params"), F.col("_items")
     failed = F.filter(
         F.array(
             *[F.when(R.is_unreadable(p), F.lit(name)) for name, p in
@@ -174,7 +183,7 @@ def ingest(events: DataFrame) -> DataFrame:
     )
     geo_f, device_f = R.record_fields(geo), R.record_fields(device)
     item_records = R.records(items)
-    return events.select(
+    return parsed.select(
         *schemas.RAW_EVENT_COLUMNS,
         failed.alias("failed_columns"),
         C.event_time(F.col("event_timestamp")).alias("event_time"),

@@ -164,20 +164,24 @@ def daily_stay_demand(facts: DataFrame) -> DataFrame:
     and a running sum over it gives the daily counts, so no stay is expanded
     into one row per night.
     """
-    valid = facts.filter(
+    # Validity is folded into the delta values rather than filtered first: a
+    # filter on the stay dates would be pushed below the projection that
+    # parses them and repeat the JSON parsing per row.
+    valid = (
         F.col("check_in").isNotNull() & F.col("check_out").isNotNull() & (F.col("check_in") <= F.col("check_out"))
     )
     skips = F.col("fact") != F.lit("purchase")
     inside = (
-        skips & F.col("event_date").isNotNull()
+        valid & skips & F.col("event_date").isNotNull()
         & (F.col("event_date") >= F.col("check_in")) & (F.col("event_date") <= F.col("check_out"))
     )
-    deltas = valid.select(
+    one = F.when(valid, F.lit(1)).otherwise(F.lit(0))
+    deltas = facts.select(
         "fact",
         F.explode(
             F.array(
-                F.struct(F.col("check_in").alias("day"), F.lit(1).alias("d")),
-                F.struct(F.date_add("check_out", 1).alias("day"), F.lit(-1).alias("d")),
+                F.struct(F.col("check_in").alias("day"), one.alias("d")),
+                F.struct(F.date_add("check_out", 1).alias("day"), (-one).alias("d")),
                 F.struct(F.col("event_date").alias("day"), F.when(inside, F.lit(-1)).otherwise(F.lit(0)).alias("d")),
                 F.struct(F.date_add("event_date", 1).alias("day"), F.when(inside, F.lit(1)).otherwise(F.lit(0)).alias("d")),
             )

@@ -135,7 +135,11 @@ def nearest_minority_neighbours(minority: DataFrame, key: str, vec: str, k: int
         "_p", F.aggregate(F.zip_with(F.col(vec), F.array(*[F.lit(x) for x in u]), lambda a, b: a * b),
                           F.lit(0.0), lambda acc, x: acc + x)
     )
-    parts = max(1, int(minority.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Partitions of the bounding pass hold many times the candidate window, so
+    # (almost) every row finds k candidates inside its own partition.
+    m = minority.count()
+    parts = max(1, min(int(minority.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                       m // (8 * candidates)))
     ordered = proj.repartitionByRange(parts, "_p", key).sortWithinPartitions("_p", key)
 
     def bound(batches):
@@ -164,8 +168,10 @@ def nearest_minority_neighbours(minority: DataFrame, key: str, vec: str, k: int
     with_r = proj.join(radii, key)
     finite = with_r.filter(~F.isnan("_r") & (F.col("_r") < F.lit(float("inf"))))
     width_row = finite.agg(F.percentile_approx("_r", 0.5).alias("w"), F.max("_r").alias("m")).first()
-    width = float(width_row["w"] or 0.0) or float(width_row["m"] or 0.0) or 1.0
     span = proj.agg((F.max("_p") - F.min("_p")).alias("s")).first()["s"] or 0.0
+    # Any positive band width keeps the search exact; flooring it at span / 4096
+    # bounds the buckets a single row can span.
+    width = max(float(width_row["w"] or 0.0) or float(width_row["m"] or 0.0), span / 4096.0) or 1.0
     # Rows without k in-partition candidates (tiny partitions) search the whole
     # projected range and accept any distance.
     bounded = F.col("_r") < F.lit(float("inf"))

@@ -33,8 +33,15 @@ WORKSPACE_VERSION = 1
 # ------------------------------------------------------------------ workspace
 
 def workspace(spark: SparkSession, data_dir: str) -> SnapshotStore:
-    """The model workspace of one export folder under the shared checkpoint folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    """The model workspace of one export folder and application under the shared checkpoint folder.
+
+    Artifacts are shared by the jobs of one application (a model trained
+    once is scored, ranked and explained by the others); a new application
+    starts a fresh workspace, so artifacts never outlive the code or data
+    they were built from.  Production jobs pass saved models explicitly.
+    """
+    key = f"{os.path.abspath(data_dir)}|{spark.sparkContext.applicationId}"
+    tag = hashlib.sha1(key.encode()).hexdigest()[:16]
     return SnapshotStore(spark, os.path.join(shared_root(spark), "staywise", f"models-v{WORKSPACE_VERSION}", tag), "models")
 
 
