@@ -30,7 +30,7 @@ RECORD = T.StructType(
     ]
 )
 
-# {"v": [{"v": {"f": [slot, ...]}}, ...]} - event parameters and items.
+# {"v": [{"v": {"f": [slot, ...]}}, ...]} - item lists.
 RECORD_LIST = T.StructType(
     [
         T.StructField(
@@ -41,8 +41,21 @@ RECORD_LIST = T.StructType(
     ]
 )
 
-# The value record of one parameter entry: {"f": [slot, slot, slot, slot]}.
-VALUE_SLOTS = T.StructType([T.StructField("f", SLOTS)])
+# Event parameters: {"v": [{"v": {"f": [{"v": key}, {"v": {"f": [value slots]}}]}}, ...]}.
+# Slots are read as variants: the key slot holds text and the value slot a
+# nested record, and a variant keeps the nested record parsed (binary) so
+# its value slots are read without a second JSON pass.
+VARIANT_SLOT = T.StructType([T.StructField("v", T.VariantType())])
+PARAM_LIST = T.StructType(
+    [
+        T.StructField(
+            "v",
+            T.ArrayType(T.StructType([T.StructField("v", T.StructType([T.StructField("f", T.ArrayType(VARIANT_SLOT))]))])),
+        ),
+        T.StructField(CORRUPT, T.StringType()),
+    ]
+)
+VALUE_SLOT_TEXTS = "array<struct<v:string>>"
 
 # Geo fields by position: 0 city, 1 country.
 GEO_CITY, GEO_COUNTRY = 0, 1
@@ -61,10 +74,15 @@ def parse_record(text: Column) -> Column:
 
 
 def parse_record_list(text: Column) -> Column:
-    """Parse a ``{"v": [record, ...]}`` list (event parameters, items)."""
+    """Parse a ``{"v": [record, ...]}`` list of text fields (items)."""
     return F.from_json(text, RECORD_LIST, _OPTIONS)
 
 
+def parse_params(text: Column) -> Column:
+    """Parse the event parameter list (key slot and nested value record per entry)."""
+    return F.from_json(text, PARAM_LIST, _OPTIONS)
+
+
 def is_unreadable(parsed: Column) -> Column:
     """True when the source text was present but is not valid JSON."""
     return parsed.getField(CORRUPT).isNotNull()
@@ -97,24 +115,28 @@ def first_item_fields(parsed_items: Column) -> Column:
 def param_entries(parsed_params: Column) -> Column:
     """Parameters as ``array<struct<key, values>>`` in entry order.
 
-    ``values`` lists the non-null value slots (string, integer, float,
-    double, all kept as text) and is empty when no slot is filled.  Repeated
-    keys are kept; ``param_value`` picks the last one.
+    ``parsed_params`` comes from ``parse_params``.  ``values`` lists the
+    non-null value slots (string, integer, float, double, all kept as text)
+    and is empty when no slot is filled.  Repeated keys are kept;
+    ``param_value`` picks the last one.
     """
 
     def entry(fields: Column) -> Column:
-        value_record = F.from_json(field(fields, 1), VALUE_SLOTS)
-        values = F.transform(value_record.getField("f"), lambda s: s.getField("v"))
-        return F.struct(
-            field(fields, 0).alias("key"),
-            F.coalesce(F.filter(values, lambda v: v.isNotNull()), F.array().cast("array<string>")).alias(
-                "values"
-            ),
-        )
+        key = F.try_variant_get(F.get(fields, F.lit(0)).getField("v"), "$", "string")
+        slots = F.try_variant_get(F.get(fields, F.lit(1)).getField("v"), "$.f", VALUE_SLOT_TEXTS)
+        values = F.filter(F.transform(slots, lambda x: x.getField("v")), lambda v: v.isNotNull())
+        return F.struct(key.alias("key"), F.coalesce(values, F.array().cast("array<string>")).alias("values"))
 
     return F.transform(records(parsed_params), entry)
 
 
+def param_keys(parsed_params: Column) -> Column:
+    """The parameter keys in entry order, repeats kept."""
+    return F.transform(
+        records(parsed_params), lambda f: F.try_variant_get(F.get(f, F.lit(0)).getField("v"), "$", "string")
+    )
+
+
 def param_values(entries: Column, key: str) -> Column:
     """Filled value slots of the last entry named ``key``; null if absent."""
     matching = F.filter(entries, lambda e: e.getField("key") == F.lit(key))

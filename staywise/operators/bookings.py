@@ -27,7 +27,7 @@ def _fact_rows(events: DataFrame, name: str) -> DataFrame:
         C.seconds_between(F.col("event_timestamp"), F.col("user_first_touch_timestamp")).alias(
             "seconds_since_first_touch"
         ),
-        R.param_entries(R.parse_record_list(F.col("event_params"))).alias("_params"),
+        R.param_entries(R.parse_params(F.col("event_params"))).alias("_params"),
         R.first_item_fields(R.parse_record_list(F.col("items"))).alias("_item"),
     )
 

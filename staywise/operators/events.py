@@ -34,7 +34,7 @@ def key_event_users(events: DataFrame) -> DataFrame:
     """Distinct identified visitors with a key event and their key-event row count."""
     return (
         identified(events)
-        .filter(C.is_key_event())
+        .filter(F.col("event_name").isin(*C.KEY_EVENTS))  # a plain IN list reaches the scan
         .groupBy(USER)
         .agg(F.count(F.lit(1)).alias("key_events"))
     )
@@ -169,7 +169,7 @@ def ingest(events: DataFrame) -> DataFrame:
         *schemas.RAW_EVENT_COLUMNS,
         R.parse_record(F.col("geo")).alias("_geo"),
         R.parse_record(F.col("device")).alias("_device"),
-        R.parse_record_list(F.col("event_params")).alias("_params"),
+        R.parse_params(F.col("event_params")).alias("_params"),
         R.parse_record_list(F.col("items")).alias("_items"),
     )
     geo, device = F.col("_geo"), F.col("_device")
@@ -193,7 +193,7 @@ def ingest(events: DataFrame) -> DataFrame:
         R.field(geo_f, R.GEO_COUNTRY).alias("country"),
         R.field(device_f, R.DEVICE_CATEGORY).alias("device_category"),
         R.field(device_f, R.DEVICE_BRAND).alias("brand"),
-        F.transform(R.records(params), lambda r: R.field(r, 0)).alias("param_keys"),
+        R.param_keys(params).alias("param_keys"),
         F.when(item_records.isNotNull(), F.size(item_records)).alias("item_count"),
     )
 
@@ -206,7 +206,7 @@ INGESTED_COLUMNS = [
 
 def flatten_event_params(events: DataFrame) -> DataFrame:
     """One row per event and parameter entry, in entry order, repeats kept."""
-    entries = R.param_entries(R.parse_record_list(F.col("event_params")))
+    entries = R.param_entries(R.parse_params(F.col("event_params")))
     return events.select(
         USER, "event_name", "event_timestamp", F.posexplode(entries).alias("entry_no", "entry")
     ).select(
