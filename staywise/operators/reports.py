@@ -148,8 +148,13 @@ def purchases_by_hotel(purchases: DataFrame, exclude_hotel: Optional[str] = None
 
 def monthly_checkin_demand(facts: DataFrame) -> DataFrame:
     """Rows per fact and check-in month (first day), with an English 'Mon yyyy' label."""
-    dated = facts.filter(F.col("check_in").isNotNull()).withColumn("month", F.trunc("check_in", "MM"))
-    return dated.groupBy("fact", "month").agg(F.count(F.lit(1)).alias("rows")).select(
+    # Rows without a check-in fall into a null month with a count of 0 and are
+    # dropped after the aggregate; filtering them first would push the filter
+    # below the projection that parses the dates and repeat the parsing.
+    per_month = facts.groupBy("fact", F.trunc("check_in", "MM").alias("month")).agg(
+        F.count("check_in").alias("rows")
+    )
+    return per_month.filter(F.col("rows") > 0).select(
         "fact", "month", F.date_format("month", "MMM yyyy").alias("month_label"), "rows"
     )
 
