@@ -21,6 +21,20 @@ CART_COMPLETION_COLUMNS = [
 ]
 
 
+def impute_mean(df: DataFrame, *columns: str) -> DataFrame:
+    """Fill nulls of ``columns`` with each column's mean over the table.
+
+    The means are one aggregate (a single row to the driver), then a plain
+    fill.  The builders' time since first touch is never null (a missing
+    first touch gives 0), so there it changes nothing; it serves tables that
+    do carry gaps.
+    """
+    if not columns:
+        return df
+    row = df.agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns]).first()
+    return df.fillna({c: float(row[f"_mean_{c}"]) for c in columns if row[f"_mean_{c}"] is not None})
+
+
 def conversion_dataset(profiles: DataFrame) -> DataFrame:
     """One row per visitor: profile features and ``conversion`` = bought or carted."""
     return profiles.withColumn(

@@ -5,7 +5,7 @@ A model is a ``PipelineModel`` of the fitted feature encoding (an
 ``VectorAssembler``) followed by the fitted learner, so it saves, reloads
 and scores new rows with no Python in the scoring path.
 
-Learner settings (see ``LEARNERS``):
+Learner settings:
 
 * logistic regression: L2 penalty with inverse strength C = 1, expressed as
   ``regParam = 1 / (C * sum of weights)`` on unstandardized features;

@@ -114,7 +114,9 @@ def nearest_minority_neighbours(minority: DataFrame, key: str, vec: str, k: int
                                 candidates: int = 16) -> DataFrame:
     """Exact k nearest other rows (Euclidean) of every row of ``minority``.
 
-    Rows are projected on a seeded random unit direction ``p``.  A first pass
+    Rows are projected on a unit direction ``p`` (the dominant coordinate
+    axis when one holds most of the variance, else a seeded random
+    direction).  A first pass
     orders rows by ``p`` (range-partitioned) and, inside each partition,
     measures each row against its ``candidates`` neighbours in that order:
     the k-th smallest distance ``r`` bounds the true k-th neighbour distance.

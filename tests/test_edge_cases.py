@@ -280,3 +280,9 @@ def test_quarantine(spark):
     parsed = events.ingest(table(spark, rows))
     bad = {r["user_pseudo_id"]: list(r["failed_columns"]) for r in parsed.collect()}
     assert bad == {"u1": ["geo"], "u2": []}
+
+
+def test_impute_mean_fills_gaps_only(spark):
+    df = spark.createDataFrame([("a", 1.0), ("b", None), ("c", 3.0)], "k string, x double")
+    got = {r["k"]: r["x"] for r in datasets.impute_mean(df, "x").collect()}
+    assert got == {"a": 1.0, "b": 2.0, "c": 3.0}
