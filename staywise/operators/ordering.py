@@ -31,13 +31,16 @@ def _partitions(df: DataFrame) -> int:
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Adds ``name``: 1-based consecutive ranks along ``order`` (which must be a total order)."""
-    spark = df.sparkSession
     ranged = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).select(
         "*",
         F.shiftright(F.col("_mid"), 33).alias(PID),
         F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)).alias(POS),
     ).drop("_mid")
+    # Positions depend on the partition a row was read in; checkpointing fixes
+    # them before the two branches below read them (adaptive execution may
+    # coalesce a shared shuffle differently for each reader).
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy(PID).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         PID,
@@ -90,8 +93,10 @@ def cumulative(
                     carry[(v, k)] = float(total)
             yield pdf
 
-    local = ranged.mapInPandas(accumulate, out_schema)
-    totals = ranged.groupBy(PID, *groups).agg(*[F.sum(F.col(v).cast("double")).alias(f"_tot_{v}") for v in values])
+    # Partition ids are fixed by a checkpoint before the totals are derived
+    # from the same rows (see ``global_rank``).
+    local = ranged.mapInPandas(accumulate, out_schema).checkpoint(eager=True)
+    totals = local.groupBy(PID, *groups).agg(*[F.sum(F.col(v).cast("double")).alias(f"_tot_{v}") for v in values])
     w = Window.partitionBy(*groups).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1) if groups else \
         Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

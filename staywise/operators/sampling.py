@@ -189,7 +189,8 @@ def nearest_minority_neighbours(minority: DataFrame, key: str, vec: str, k: int
                               lambda acc, x: acc + x))
     pairs = targets.join(points, "_b").filter(
         (F.col("_x") != F.col("_y")) & (F.abs(F.col("_xp") - F.col("_yp")) <= F.col("_band"))
-    ).withColumn("_d", dist).filter(F.col("_d") <= F.col("_r") + F.lit(1e-12))
+    # The bound came from numpy and the distance from Spark: allow for rounding.
+    ).withColumn("_d", dist).filter(F.col("_d") <= F.col("_r") * F.lit(1 + 1e-9) + F.lit(1e-9))
     w = Window.partitionBy("_x").orderBy("_d", "_y")
     return pairs.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= k).select(
         F.col("_x").alias(key), F.col("_y").alias("neighbour"), F.col("_yv").alias("neighbour_vec"),
@@ -228,8 +229,11 @@ def smote(train: DataFrame, label: str, key: str, vec: str, k: int = 5, seed: in
     reps = ranked.select(
         key, vec, F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("_round"), "_pos"
     ).withColumn("_s", F.col("_round") * F.lit(m) + F.col("_pos")).filter(F.col("_s") < need)
-    reps = reps.withColumn(
-        "neighbour_no", F.pmod(F.xxhash64(F.lit(seed + 1), F.col("_s")), F.lit(kk)).cast("int")
+    # Every row has k neighbours; choosing among those found keeps the count
+    # exact even if a tie at the k-th distance was cut.
+    found = neighbours.groupBy(key).agg(F.count(F.lit(1)).alias("_found"))
+    reps = reps.join(found, key).withColumn(
+        "neighbour_no", F.pmod(F.xxhash64(F.lit(seed + 1), F.col("_s")), F.col("_found")).cast("int")
     ).withColumn(
         "_lambda", (F.pmod(F.xxhash64(F.lit(seed + 2), F.col("_s")), F.lit(1 << 30)) / F.lit(float(1 << 30)))
     )

@@ -66,8 +66,10 @@ def _split(spark: SparkSession, data_dir: str, share: float) -> DataFrame:
     snap = ws.latest(at_label=label)
     if snap is None:
         snap = ws.begin(label)
-        split = sampling.stratified_split(_conversion_table(spark, data_dir), LABEL, USER, share, models.SEED)
-        snap.write("rows", split)
+        # The exact per-class ranking makes several passes; rank a written table,
+        # not the visitor aggregate.
+        table = snap.write("conversion", _conversion_table(spark, data_dir))
+        snap.write("rows", sampling.stratified_split(table, LABEL, USER, share, models.SEED))
         snap.commit()
     return snap.read("rows")
 
@@ -222,7 +224,8 @@ def train_cart_completion_model(spark: SparkSession, data_dir: str) -> DataFrame
     snap = ws.latest(at_label="cart_split")
     if snap is None:
         snap = ws.begin("cart_split")
-        snap.write("rows", sampling.stratified_split(_cart_table(spark, data_dir), "purchase", USER, 0.3, models.SEED))
+        table = snap.write("cart_completion", _cart_table(spark, data_dir))
+        snap.write("rows", sampling.stratified_split(table, "purchase", USER, 0.3, models.SEED))
         snap.commit()
     train, test = _parts(snap.read("rows"))
     spec = FE.FeatureSpec(categorical=CART_TEXT, numeric=CART_NUMERIC, drop_first=True, scale=False,
@@ -241,7 +244,8 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five stratified folds of the full balanced logistic model; mean and population std of four metrics."""
     ws = workspace(spark, data_dir)
     snap = ws.begin("cross_validate")
-    folds = snap.write("folds", sampling.stratified_folds(_conversion_table(spark, data_dir), LABEL, USER, k, models.SEED))
+    table = snap.write("conversion", _conversion_table(spark, data_dir))
+    folds = snap.write("folds", sampling.stratified_folds(table, LABEL, USER, k, models.SEED))
     rows = []
     for f in range(k):
         train, test = folds.filter(F.col("fold") != f), folds.filter(F.col("fold") == f)
