@@ -156,3 +156,39 @@ def test_exact_neighbours_match_brute_force(spark):
         d[i] = np.inf
         want = {f"k{j}" for j in np.argsort(d)[:5]}
         assert got[f"k{i}"] == want
+
+
+def test_global_rank_is_a_consecutive_ordering(spark):
+    from staywise.operators.ordering import global_rank
+
+    rows = [(i, float((i * 7919) % 1000)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "k long, s double").repartition(13)
+    ranked = global_rank(df, [F.col("s").desc(), F.col("k")], "rank").collect()
+    got = {r["k"]: r["rank"] for r in ranked}
+    want = {k: i + 1 for i, (k, _) in enumerate(sorted(rows, key=lambda x: (-x[1], x[0])))}
+    assert got == want
+
+
+def test_cumulative_matches_running_sums(spark):
+    from staywise.operators.ordering import cumulative
+
+    rows = [(g, i, float(i % 5)) for g in ("a", "b") for i in range(700)]
+    df = spark.createDataFrame(rows, "g string, t long, x double").repartition(9)
+    out = {(r["g"], r["t"]): r["cum_x"] for r in cumulative(df, ["g"], [F.col("t")], ["x"]).collect()}
+    for g in ("a", "b"):
+        total = 0.0
+        for i in range(700):
+            total += i % 5
+            assert out[(g, i)] == total
+
+
+def test_exact_quantiles_linear_interpolation(spark):
+    import numpy as np
+    from staywise.operators.ordering import exact_quantiles
+
+    vals = [float(v) for v in np.random.default_rng(5).integers(0, 50, size=301)]
+    df = spark.createDataFrame([("g", v) for v in vals], "grp string, value double")
+    r = exact_quantiles(df, ["grp"], "value", [0.25, 0.5, 0.75]).first()
+    assert r["n"] == 301
+    for i, p in enumerate((0.25, 0.5, 0.75)):
+        assert r[f"q_{i}"] == pytest.approx(float(np.percentile(vals, p * 100)))
