@@ -24,7 +24,7 @@ CART_COMPLETION_COLUMNS = [
 def impute_mean(df: DataFrame, *columns: str) -> DataFrame:
     """Fill nulls of ``columns`` with each column's mean over the table.
 
-    The means are one aggregate (a single row to the driver), then a plain
+    The means are one aggregate (a single row to the Spark driver), then a plain
     fill.  The builders' time since first touch is never null (a missing
     first touch gives 0), so there it changes nothing; it serves tables that
     do carry gaps.

@@ -89,7 +89,7 @@ def touched_users(events: DataFrame, run_date: dt.date) -> DataFrame:
 
 
 def history_of(events: DataFrame, users: DataFrame) -> DataFrame:
-    """All events of the given visitors (a semi-join; visitor ids never reach the driver)."""
+    """All events of the given visitors (a semi-join; visitor ids never reach the Spark driver)."""
     return events.join(users.select(USER), USER, "left_semi")
 
 

@@ -110,7 +110,7 @@ def score_table(scored: DataFrame) -> DataFrame:
 
 
 def _class_totals(scored: DataFrame) -> tuple:
-    """Numbers of positive and negative rows (two numbers to the driver)."""
+    """Numbers of positive and negative rows (two numbers to the Spark driver)."""
     row = scored.agg(
         F.count_if(F.col("label") == 1).cast("double").alias("P"),
         F.count_if(F.col("label") == 0).cast("double").alias("N"),

@@ -2,7 +2,7 @@
 
 Both reduce the table to a handful of moments in one distributed aggregate;
 only those few numbers (per metric, or a d x d correlation matrix) are
-finished on the driver.
+finished on the Spark driver.
 """
 
 from __future__ import annotations
