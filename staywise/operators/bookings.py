@@ -149,11 +149,42 @@ def canonical_hotels(df: DataFrame, hotel_aliases: DataFrame) -> DataFrame:
 
 
 def booking_facts(events: DataFrame, hotel_hosts: DataFrame) -> DataFrame:
-    """Purchases, cart adds and failed searches stacked, tagged by ``fact``."""
-    purchases = build_purchases(events, hotel_hosts).withColumn("fact", F.lit("purchase"))
-    carts = build_cart_adds(events, hotel_hosts).withColumn("fact", F.lit("add_to_cart"))
-    searches = build_no_availability(events, hotel_hosts).withColumn("fact", F.lit("no_availability"))
-    stacked = purchases.unionByName(carts, allowMissingColumns=True).unionByName(
-        searches, allowMissingColumns=True
+    """Purchases, cart adds and failed searches stacked, tagged by ``fact``.
+
+    One scan serves all three: the rows of the three event names are parsed
+    once and each column takes its fact's rule (item dates, strict for
+    purchases and lenient for cart adds; parameter dates and occupancy for
+    failed searches; a price only for purchases, which must have one).  The
+    result equals the union of the three builders.
+    """
+    names = {"purchase": "purchase", "add_to_cart": "add_to_cart", "no_availability": "no_availability"}
+    rows = identified(events).filter(F.col("event_name").isin(*names))
+    parsed = rows.select(
+        USER,
+        F.col("event_name").alias("fact"),
+        "event_timestamp",
+        C.seconds_between(F.col("event_timestamp"), F.col("user_first_touch_timestamp")).alias(
+            "seconds_since_first_touch"
+        ),
+        C.compact_date(F.col("event_date")).alias("event_date"),
+        R.param_entries(R.parse_params(F.col("event_params"))).alias("_params"),
+        R.first_item_fields(R.parse_record_list(F.col("items"))).alias("_item"),
+    )
+    is_search = F.col("fact") == F.lit("no_availability")
+    is_purchase = F.col("fact") == F.lit("purchase")
+    item_in, item_out = _item(R.ITEM_CHECK_IN), _item(R.ITEM_CHECK_OUT)
+    cols = parsed.select(
+        USER, "fact", "event_timestamp", "seconds_since_first_touch", "event_date", "_params",
+        F.when(~is_search, _item(R.ITEM_ROOM_CODE)).alias("room_code"),
+        F.when(is_search, R.cleaned_param(F.col("_params"), "room1_occupancy"))
+        .otherwise(_item(R.ITEM_OCCUPANCY)).alias("occupancy"),
+        F.when(is_search, C.iso_date(R.cleaned_param(F.col("_params"), "checkinDate")))
+        .when(is_purchase, C.iso_date(item_in)).otherwise(C.lenient_date(item_in)).alias("check_in"),
+        F.when(is_search, C.iso_date(R.cleaned_param(F.col("_params"), "checkoutDate")))
+        .when(is_purchase, C.iso_date(item_out)).otherwise(C.lenient_date(item_out)).alias("check_out"),
+        F.when(is_purchase, _item(R.ITEM_PRICE).try_cast("double")).alias("price"),
+    )
+    facts = _stay_metrics(with_hotel(cols, hotel_hosts))
+    return facts.filter((F.col("fact") != F.lit("purchase")) | F.col("price").isNotNull()).select(
+        *schemas.FACT_COLUMNS
     )
-    return stacked.select(*schemas.FACT_COLUMNS)
