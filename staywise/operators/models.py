@@ -77,9 +77,14 @@ def logistic(weight_total: float, weight_col: Optional[str] = "weight", features
     return lr
 
 
+# Split statistics memory per task for tree learners: deep forests grow many
+# nodes per level, and a larger budget splits more of them per data pass.
+TREE_MEMORY_MB = 1024
+
+
 def forest(label: str = "conversion", weight_col: Optional[str] = None) -> RandomForestClassifier:
     rf = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=200, maxDepth=30,
-                                seed=SEED)
+                                seed=SEED, maxMemoryInMB=TREE_MEMORY_MB)
     if weight_col:
         rf.setWeightCol(weight_col)
     return rf
