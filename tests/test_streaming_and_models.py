@@ -202,3 +202,16 @@ def test_two_blobs_segment(spark):
     assert len({got[f"v{i}"] for i in range(200)}) == 1
     assert len({got[f"v{i}"] for i in range(200, 400)}) == 1
     assert got["v0"] != got["v399"]
+
+
+def test_compaction_keeps_the_table(spark, odd_folder):
+    events = open_export(spark, odd_folder).events
+    store = scratch_store(spark, "test_compact")
+    changed = stream_profiles.profile_stream(events)
+    stream_profiles.upsert_batch(store, changed.filter(F.col("user_pseudo_id") < "5"), 0)
+    stream_profiles.upsert_batch(store, changed, 1)
+    before = _bag(stream_profiles.current_users(store), schemas.USER_COLUMNS)
+    stream_profiles.compact(store)
+    assert _bag(stream_profiles.current_users(store), schemas.USER_COLUMNS) == before
+    stream_profiles.upsert_batch(store, changed.filter(F.col("user_pseudo_id") < "3"), 2)
+    assert _bag(stream_profiles.current_users(store), schemas.USER_COLUMNS) == before
