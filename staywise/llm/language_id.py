@@ -193,7 +193,7 @@ def learn_languages(labelled: DataFrame, characters_per_language: int = 2_000_00
     """
     mark = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_000))
     known = labelled.select("lang", "text", F.length("text").alias("size"), mark.alias("mark")).dropna()
-    sizes = known.groupBy("lang").agg(F.sum("size").alias("total"))
+    sizes = staged(known.groupBy("lang").agg(F.sum("size").alias("total")), "language_sizes")
     share = F.lit(float(characters_per_language)) / F.greatest("total", F.lit(1)) * 1_000_000
     sample = staged(
         known.join(sizes.select("lang", share.alias("share")), "lang")
