@@ -7,9 +7,11 @@ documents draw the same one with the probability of their weighted Jaccard
 similarity; draws are banded, and documents that share a band are compared in
 full.  Linked documents form classes.
 
-Exact copies are joined first, so only different texts are compared, and each
-band compares its documents with one leader at a time instead of all pairs:
-those unlike the leader choose a new one among themselves until none is left.
+Exact copies are joined first, so only different texts are compared, and the
+documents of a band are compared with one leader instead of all with all.
+Those unlike the leader are grouped anew by this band and the next one
+together, then by three.  Similar documents share most bands and
+stay together, while the others part quickly.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from staywise.llm.shingles import WORDS_PER_SHINGLE, mixed, row_blocks, shingle_
 from staywise.llm.tables import read_table, staged
 
 BANDS, ROWS = 12, 3
+#: Comparisons with a leader: by one band, then by two, then by three together.
+LEVELS = 3
 #: Words in at least this share of all documents have a weight of their own; rarer ones all weigh the most.
 COMMON = 0.001
 TABLE_BITS = 14
@@ -210,11 +214,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     texts = staged(usable.groupBy("content").agg(F.min("doc_id").alias("member"), F.first("bands").alias("bands")), "distinct_texts")
     waiting = staged(texts.select("member", F.posexplode("bands").alias("band", "key")), "bands")
     crowded = staged(waiting.groupBy("band", "key").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "shared_bands")
-    waiting = staged(waiting.join(crowded, ["band", "key"]), "waiting")
+    waiting = staged(waiting.join(crowded, ["band", "key"]).join(texts.select("member", "bands"), "member"), "waiting")
     wanted = waiting.select(F.col("member").alias("doc_id")).distinct()
     compared = staged(docs.select("doc_id", "text").join(staged(wanted, "wanted"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared_texts")
     links = []
-    while not waiting.isEmpty():
+    for level in range(1, LEVELS + 1):
+        if waiting.isEmpty():
+            break
         leaders = staged(waiting.groupBy("band", "key").agg(F.min("member").alias("leader")), "leaders")
         led = waiting.join(leaders, ["band", "key"]).filter("member != leader")
         pairs = staged(led.select("member", "leader").distinct(), "pairs")
@@ -223,7 +229,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         )
         judged = staged(_similar(joined, weights, threshold), "judged")
         links.append(judged.filter("similar").select("member", "leader"))
-        unlike = led.join(judged.filter("not similar"), ["member", "leader"]).select("band", "key", "member")
+        following = F.get("bands", (F.col("band") + level) % BANDS)
+        unlike = staged(
+            led.join(judged.filter("not similar"), ["member", "leader"]).select(
+                "member", "bands", "band", F.xxhash64("key", following).alias("key")
+            ),
+            "unlike",
+        )
         left = unlike.groupBy("band", "key").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
         waiting = staged(unlike.join(left, ["band", "key"]), "waiting")
     classed = texts.select("content", F.col("member").alias("class_id"))
