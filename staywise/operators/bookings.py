@@ -188,3 +188,17 @@ def booking_facts(events: DataFrame, hotel_hosts: DataFrame) -> DataFrame:
     return facts.filter((F.col("fact") != F.lit("purchase")) | F.col("price").isNotNull()).select(
         *schemas.FACT_COLUMNS
     )
+
+
+def refund_hotels(events: DataFrame, hotel_hosts: DataFrame) -> DataFrame:
+    """``hotel_name`` of every refund, found as for purchases."""
+    return with_hotel(_fact_rows(events, "refund").select("_params"), hotel_hosts).select("hotel_name")
+
+
+def current_hotels(df: DataFrame, hotel_aliases: DataFrame) -> DataFrame:
+    """Hotel names without single quotes and surrounding spaces, old names replaced by current ones."""
+    def plain(name: str) -> Column:
+        return F.trim(F.translate(F.col(name), "'", ""))
+
+    aliases = hotel_aliases.groupBy(plain("alias").alias("alias")).agg(F.min(plain("hotel_name")).alias("hotel_name"))
+    return canonical_hotels(df.withColumn("hotel_name", plain("hotel_name")), aliases)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import columns as C
 from ..functions import records as R
+from ..sources.store import written
 
 USER = "user_pseudo_id"
 
@@ -41,8 +42,12 @@ def key_event_users(events: DataFrame) -> DataFrame:
 
 
 def cohort_events(events: DataFrame) -> DataFrame:
-    """All raw rows (repeats kept) of visitors in the key-event cohort."""
-    cohort = key_event_users(events).select(USER)
+    """All raw rows (repeats kept) of visitors in the key-event cohort.
+
+    The cohort is written first: Spark splits a crowded partition of a join
+    only when both sides come straight from a shuffle, not from an aggregate.
+    """
+    cohort = written(key_event_users(events).select(USER), "cohort")
     return identified(events).join(cohort, USER, "left_semi").select(*schemas.RAW_EVENT_COLUMNS)
 
 
@@ -146,7 +151,7 @@ def enrich_events(events: DataFrame) -> DataFrame:
     Counters and cohort membership come from one aggregate per visitor,
     joined back to the rows.  A window partitioned by visitor would put a
     heavy visitor's rows into one task; the aggregate is combined map-side
-    and AQE splits the hot side of the join.
+    and written, so that adaptive execution can split the hot side of the join.
     """
     rows = identified(events)
     per_user = (
@@ -155,7 +160,7 @@ def enrich_events(events: DataFrame) -> DataFrame:
         .filter(F.col("key_events") > 0)
         .drop("key_events")
     )
-    return with_row_fields(rows).join(per_user, USER, "inner").select(*ENRICHED_COLUMNS)
+    return with_row_fields(rows).join(written(per_user, "activity"), USER, "inner").select(*ENRICHED_COLUMNS)
 
 
 def ingest(events: DataFrame) -> DataFrame:

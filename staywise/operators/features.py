@@ -12,9 +12,9 @@ fitted encoding is then a plain projection:
   else ``x``; booleans count as 0/1; missing values can be replaced by 0
   with an extra ``x_missing`` indicator.
 
-As a saved model stage the encoding is an ``SQLTransformer`` whose
-statement carries the learned constants, followed by a ``VectorAssembler``,
-so a reloaded pipeline encodes new rows exactly as at training time.
+As saved model stages the encoding is an ``SQLTransformer`` with the learned
+constants, a vocabulary per categorical column and a ``VectorAssembler``, so a
+reloaded pipeline encodes new rows exactly as at training time.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Optional, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +33,11 @@ NUMERIC = (
     "no_availability", "refund", "num_views", "num_events", "num_engagement", "num_scrolls",
     "seconds_since_first_touch",
 )
-# A categorical column with more distinct values than this should be bucketed
-# (see reports.bucket_top_n) before encoding.
-MAX_LEVELS = 5000
+
+
+def text_array(values: Sequence[str]) -> Column:
+    """A constant array of texts, as one literal however many there are."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
 @dataclass(frozen=True)
@@ -67,33 +69,9 @@ class Encoding:
         return out
 
     # ---------------------------------------------------------- expressions
-    def columns(self) -> list:
-        """One double expression per feature, in ``names()`` order."""
-        exprs = []
-        for c in self.spec.categorical:
-            for v in self.kept_levels(c):
-                exprs.append(F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)))
-        for c in self.spec.numeric:
-            x = F.col(c).cast("double")
-            if c in self.missing:
-                x = F.coalesce(x, F.lit(0.0))
-            if self.spec.scale:
-                std = self.stds.get(c) or 0.0
-                x = F.lit(0.0) if std == 0.0 else (x - F.lit(self.means[c])) / F.lit(std)
-            exprs.append(x)
-        for c in self.missing:
-            exprs.append(F.when(F.col(c).isNull(), F.lit(1.0)).otherwise(F.lit(0.0)))
-        return exprs
-
-    def sql_columns(self) -> list:
-        """The same expressions as SQL text (for a saveable SQLTransformer)."""
-        def lit(v: str) -> str:
-            return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
+    def numeric_sql(self) -> list:
+        """One SQL expression per numeric feature and missing-value indicator."""
         out = []
-        for c in self.spec.categorical:
-            for v in self.kept_levels(c):
-                out.append(f"CASE WHEN `{c}` = {lit(v)} THEN 1.0D ELSE 0.0D END")
         for c in self.spec.numeric:
             x = f"CAST(`{c}` AS DOUBLE)"
             if c in self.missing:
@@ -102,28 +80,37 @@ class Encoding:
                 std = self.stds.get(c) or 0.0
                 x = "0.0D" if std == 0.0 else f"(({x} - {self.means[c]!r}D) / {std!r}D)"
             out.append(x)
-        for c in self.missing:
-            out.append(f"CASE WHEN `{c}` IS NULL THEN 1.0D ELSE 0.0D END")
-        return out
+        return out + [f"CASE WHEN `{c}` IS NULL THEN 1.0D ELSE 0.0D END" for c in self.missing]
+
+    def values(self) -> Column:
+        """All features of a row as an array, in ``names()`` order."""
+        def one_hot(column: str) -> Column:
+            return F.transform(text_array(self.kept_levels(column)),
+                               lambda level: F.when(F.col(column) == level, 1.0).otherwise(0.0))
+
+        return F.concat(*[one_hot(c) for c in self.spec.categorical if self.kept_levels(c)],
+                        F.array(*[F.expr(e) for e in self.numeric_sql()]).cast("array<double>"))
 
     def transform_array(self, df: DataFrame, keep: Sequence[str], name: str = "values") -> DataFrame:
         """``keep`` columns plus an ``array<double>`` of the features."""
-        return df.select(*keep, F.array(*self.columns()).alias(name))
+        return df.select(*keep, self.values().alias(name))
 
     def long_form(self, df: DataFrame, key: str) -> DataFrame:
         """One row per ``key`` and feature: (key, feature, value)."""
-        names = self.names()
         arr = self.transform_array(df, [key], "_v")
-        pairs = F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("feature"), F.col("_v").alias("value"))
+        pairs = F.arrays_zip(text_array(self.names()).alias("feature"), F.col("_v").alias("value"))
         return arr.select(key, F.explode(pairs).alias("p")).select(key, "p.feature", "p.value")
 
     def stages(self, output: str = "features") -> list:
-        """Saveable pipeline stages producing a ``features`` vector."""
-        cols = [f"_f{i}" for i in range(len(self.names()))]
-        select = ", ".join(f"{e} AS {c}" for e, c in zip(self.sql_columns(), cols))
-        sql = SQLTransformer(statement=f"SELECT *, {select} FROM __THIS__")
-        assembler = VectorAssembler(inputCols=cols, outputCol=output, handleInvalid="keep")
-        return [sql, assembler]
+        """Saveable pipeline stages producing a ``features`` vector, sparse in the categories."""
+        texts = [c for c in self.spec.categorical if self.kept_levels(c)]
+        numbers = [f"_f{i}" for i in range(len(self.numeric_sql()))]
+        select = [f"array_compact(array(`{c}`)) AS `_{c}_values`" for c in texts]
+        select += [f"{e} AS {c}" for e, c in zip(self.numeric_sql(), numbers, strict=True)]
+        one_hot = [CountVectorizerModel.from_vocabulary(self.kept_levels(c), f"_{c}_values", f"_{c}_vector") for c in texts]
+        assembler = VectorAssembler(inputCols=[f"_{c}_vector" for c in texts] + numbers, outputCol=output,
+                                    handleInvalid="keep")
+        return [SQLTransformer(statement=f"SELECT *, {', '.join(select)} FROM __THIS__"), *one_hot, assembler]
 
     def to_json(self) -> str:
         d = asdict(self)
@@ -140,11 +127,7 @@ def fit_encoding(df: DataFrame, spec: FeatureSpec = FeatureSpec()) -> Encoding:
     """Learn levels, means and population standard deviations from ``df``."""
     levels = {}
     for c in spec.categorical:
-        distinct = df.select(c).filter(F.col(c).isNotNull()).distinct().orderBy(c).limit(MAX_LEVELS + 1)
-        values = [r[0] for r in distinct.collect()]
-        if len(values) > MAX_LEVELS:
-            raise ValueError(f"{c} has more than {MAX_LEVELS} levels; bucket it before encoding")
-        levels[c] = values
+        levels[c] = [r[0] for r in df.select(c).filter(F.col(c).isNotNull()).distinct().orderBy(c).collect()]
     aggs = []
     for c in spec.numeric:
         x = F.col(c).cast("double")
@@ -161,25 +144,19 @@ def polynomial_long_form(enc: Encoding, df: DataFrame, key: str) -> DataFrame:
 
     Terms are every feature ``a``, every square ``a^2`` and every product
     ``a*b`` with ``a`` before ``b`` in ascending name order; no constant.
-    The term list is a literal of d + d(d+1)/2 index pairs applied per row.
     """
-    names = enc.names()
-    order = sorted(range(len(names)), key=lambda i: names[i])
-    terms = [(names[i], i, -1) for i in order]
-    for a_pos, i in enumerate(order):
-        terms.append((f"{names[i]}^2", i, i))
-        for j in order[a_pos + 1:]:
-            terms.append((f"{names[i]}*{names[j]}", i, j))
-    arr = enc.transform_array(df, [key], "_v")
-    spec = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(i).alias("i"), F.lit(j).alias("j")) for t, i, j in terms])
-
-    def term_value(s: Column) -> Column:
-        xi = F.get(F.col("_v"), s.getField("i"))
-        xj = F.get(F.col("_v"), s.getField("j"))
-        return F.struct(s.getField("t").alias("term"),
-                        F.when(s.getField("j") < 0, xi).otherwise(xi * xj).alias("value"))
-
-    return arr.select(key, F.explode(F.transform(spec, term_value)).alias("p")).select(key, "p.term", "p.value")
+    values = enc.transform_array(df, [key], "_v")
+    named = F.array_sort(F.arrays_zip(text_array(enc.names()).alias("term"), F.col("_v").alias("value")))
+    each = values.select(key, named.alias("_all")).select(key, "_all", F.posexplode("_all").alias("_at", "_a"))
+
+    def term(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("term"), value.alias("value"))
+
+    name, value = F.col("_a.term"), F.col("_a.value")
+    later = F.slice("_all", F.col("_at") + 2, F.size("_all"))
+    products = F.transform(later, lambda b: term(F.concat(name, F.lit("*"), b["term"]), value * b["value"]))
+    terms = F.concat(F.array(term(name, value), term(F.concat(name, F.lit("^2")), value * value)), products)
+    return each.select(key, F.explode(terms).alias("p")).select(key, "p.term", "p.value")
 
 
 def save_encoding(enc: Encoding, spark, path: str) -> None:

@@ -137,13 +137,13 @@ def fit_on_vectors(train_vectors: DataFrame, enc: FE.Encoding, learner) -> Fitte
 
 def named_coefficients(fm: FittedModel, spark) -> DataFrame:
     coef = list(fm.learner.coefficients.toArray())
-    return spark.createDataFrame(list(zip(fm.encoding.names(), [float(c) for c in coef])),
+    return spark.createDataFrame(list(zip(fm.encoding.names(), [float(c) for c in coef], strict=True)),
                                  "feature string, coefficient double")
 
 
 def named_importances(fm: FittedModel, spark) -> DataFrame:
     imp = list(fm.learner.featureImportances.toArray())
-    return spark.createDataFrame(list(zip(fm.encoding.names(), [float(c) for c in imp])),
+    return spark.createDataFrame(list(zip(fm.encoding.names(), [float(c) for c in imp], strict=True)),
                                  "feature string, importance double")
 
 

@@ -146,6 +146,28 @@ def purchases_by_hotel(purchases: DataFrame, exclude_hotel: Optional[str] = None
     return with_share(frequency(named, "hotel_name", "purchases"), "purchases")
 
 
+def stay_lead_time(purchases: DataFrame) -> DataFrame:
+    """How many days ahead guests book, per hotel and check-in month, with exact quartiles."""
+    known = purchases.filter(F.col("hotel_name").isNotNull() & F.col("days_to_check_in").isNotNull())
+    days = F.col("days_to_check_in").cast("int")
+    return known.groupBy("hotel_name", F.trunc("check_in", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.avg(days).alias("mean_days"),
+        F.min(days).alias("min_days"),
+        *[F.percentile(days, p).alias(name) for p, name in ((0.25, "q1_days"), (0.5, "median_days"), (0.75, "q3_days"))],
+        F.max(days).alias("max_days"),
+    )
+
+
+def refund_rate(purchases: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Refunds per purchase of every hotel with either; null without purchases."""
+    both = purchases.select("hotel_name", F.lit(1).alias("p"), F.lit(0).alias("r")).union(
+        refunds.select("hotel_name", F.lit(0), F.lit(1)))
+    counts = both.filter(F.col("hotel_name").isNotNull()).groupBy("hotel_name").agg(
+        F.sum("p").alias("purchases"), F.sum("r").alias("refunds"))
+    return counts.withColumn("refund_rate", F.try_divide("refunds", "purchases"))
+
+
 def monthly_checkin_demand(facts: DataFrame) -> DataFrame:
     """Rows per fact and check-in month (first day), with an English 'Mon yyyy' label."""
     # Rows without a check-in fall into a null month with a count of 0 and are

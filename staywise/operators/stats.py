@@ -19,48 +19,25 @@ VIF_FULL = ("no_availability", "refund", "num_views", "num_events", "num_engagem
             "seconds_since_first_touch")
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny, eps = 1e-300, 3e-16
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        step = d * c
-        h *= step
-        if abs(step - 1.0) < eps:
-            break
-    return h
-
+def t_two_sided_p(t: float, df: float) -> float:
+    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom.
 
-def regularized_beta(a: float, b: float, x: float) -> float:
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+    With T = sqrt(df) * tan(angle) the density is proportional to
+    cos(angle) ** (df - 1).  The share beyond the angle of ``t`` is a ratio of
+    two integrals; each stops where the density has fallen by exp(-45).
+    """
+    nodes, weights = np.polynomial.legendre.leggauss(200)
 
+    def beyond(start: float) -> float:
+        """Integral from ``start`` = log(1 + tan(angle) ** 2) on, relative to the density there."""
+        end = start + 90.0 / max(df - 1.0, 0.2)
+        low, high = (math.atan(math.sqrt(math.expm1(x))) for x in (start, end))
+        angles = low + (high - low) * (nodes + 1) / 2
+        fall = (np.log1p(np.tan(angles) ** 2) - start) * (df - 1) / 2
+        return float(weights @ np.exp(-fall)) * (high - low) / 2
 
-def t_two_sided_p(t: float, df: float) -> float:
-    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
-    return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
+    start = math.log1p(t * t / df)
+    return min(1.0, beyond(start) / beyond(0.0) * math.exp(-start * (df - 1) / 2))
 
 
 def two_sample_ttest(df: DataFrame, group: str, metrics: Sequence[str] = TTEST_METRICS,
@@ -95,11 +72,11 @@ def two_sample_ttest(df: DataFrame, group: str, metrics: Sequence[str] = TTEST_M
 
 
 def variance_inflation(df: DataFrame, feature_sets: dict) -> DataFrame:
-    """VIF of each feature of each set: the diagonal of the inverse correlation matrix.
+    """VIF of each feature of each set, from its least-squares fit on the others.
 
     Correlations come from one aggregate of ``corr`` over all pairs;
-    constant features get null and are left out of the others' fits; a
-    singular matrix (an exact linear dependence) gives nulls.
+    constant features get null and are left out of the others' fits; so does a
+    feature that the others determine exactly.
     """
     columns = sorted({c for cols in feature_sets.values() for c in cols})
     cast = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
@@ -118,9 +95,10 @@ def variance_inflation(df: DataFrame, feature_sets: dict) -> DataFrame:
                     if i < j:
                         x, y = sorted((a, b), key=varying.index)
                         R[i, j] = R[j, i] = row[f"c__{x}__{y}"]
-            if np.linalg.matrix_rank(R) == len(live) and np.linalg.cond(R) < 1e12:
-                inv = np.linalg.inv(R)
-                for i, c in enumerate(live):
-                    vif[c] = float(inv[i, i])
+            for i, c in enumerate(live):
+                others = np.delete(np.arange(len(live)), i)
+                shared = R[i, others]
+                unexplained = 1.0 - shared @ np.linalg.pinv(R[np.ix_(others, others)], 1e-12, hermitian=True) @ shared
+                vif[c] = float(1.0 / unexplained) if unexplained > 1e-10 else None
         out += [(name, c, vif[c]) for c in cols]
     return df.sparkSession.createDataFrame(out, "feature_set string, feature string, vif double")

@@ -11,12 +11,14 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import bookings, events, profiles, reports
+from ..operators import bookings, events, profiles, reports, sessions
 from ..sources.export import open_export
+from ..sources.store import written
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.build_visitor_profiles(open_export(spark, data_dir).events)
+    """Visitor profiles, written once: most reports read them more than once."""
+    return written(profiles.build_visitor_profiles(open_export(spark, data_dir).events), "profiles")
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +107,22 @@ def user_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.table_profile(open_export(spark, data_dir).events)
+
+
+def hotel_stay_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from booking to check-in, per hotel and check-in month."""
+    ex = open_export(spark, data_dir)
+    return reports.stay_lead_time(bookings.current_hotels(bookings.build_purchases(ex.events, ex.hotel_hosts), ex.hotel_aliases))
+
+
+def refund_rate_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds per purchase, with old hotel names counted under the current ones."""
+    ex = open_export(spark, data_dir)
+    purchases, refunds = bookings.build_purchases(ex.events, ex.hotel_hosts), bookings.refund_hotels(ex.events, ex.hotel_hosts)
+    return reports.refund_rate(*[bookings.current_hotels(rows, ex.hotel_aliases) for rows in (purchases, refunds)])
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that get to each step of the booking funnel."""
+    ex = open_export(spark, data_dir)
+    return sessions.session_funnel(ex.session_events, ex.funnel_steps)

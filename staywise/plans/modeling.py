@@ -23,7 +23,7 @@ from ..operators import features as FE
 from ..operators.events import USER
 from ..operators.ordering import exact_quantiles
 from ..sources.export import open_export
-from ..sources.store import Snapshot, SnapshotStore, shared_root
+from ..sources.store import Snapshot, SnapshotStore, shared_root, written
 
 LABEL = "conversion"
 # Bumped whenever the layout of saved artifacts changes.
@@ -263,7 +263,20 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 # ------------------------------------------------------------------ artifacts in use
 
-def conversion_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+def conversion_model(spark: SparkSession, data_dir: str, model_dir: Optional[str] = None) -> PipelineModel:
+    """The model saved under ``model_dir``, trained and saved there when it holds none.
+
+    Without a location it is the model of this application.
+    """
+    if model_dir is not None:
+        saved = SnapshotStore(spark, model_dir, "conversion_model")
+        snap = saved.latest()
+        if snap is None:
+            snap = saved.begin("conversion")
+            conversion_model(spark, data_dir).save(snap.table_path("model"))
+            snap.tables = ("model",)
+            snap.commit()
+        return PipelineModel.load(snap.table_path("model"))
     snap = artifact(spark, data_dir, "train_conversion_model", train_conversion_model)
     return PipelineModel.load(snap.table_path("model"))
 
@@ -272,19 +285,19 @@ def _scored_of(spark, data_dir, job: str, train: Callable) -> DataFrame:
     return artifact(spark, data_dir, job, train).read("scored")
 
 
-def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_users(spark: SparkSession, data_dir: str, model_dir: Optional[str] = None) -> DataFrame:
     """Scores of the stored user table, written apart from it."""
     users = profiles.build_users(open_export(spark, data_dir).events)
-    scores = models.score_users(conversion_model(spark, data_dir), users)
+    scores = models.score_users(conversion_model(spark, data_dir, model_dir), users)
     snap = workspace(spark, data_dir).begin("scores")
     table = snap.write("scores", scores)
     snap.commit()
     return table
 
 
-def rank_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_leads(spark: SparkSession, data_dir: str, model_dir: Optional[str] = None) -> DataFrame:
     prof = profiles.build_visitor_profiles(open_export(spark, data_dir).events)
-    leads = models.rank_leads(conversion_model(spark, data_dir), prof)
+    leads = models.rank_leads(conversion_model(spark, data_dir, model_dir), prof)
     snap = workspace(spark, data_dir).begin("leads")
     table = snap.write("leads", leads)
     snap.commit()
@@ -361,13 +374,13 @@ def cart_completion_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversion_features(spark: SparkSession, data_dir: str, drop_first: bool = False, scale: bool = True) -> DataFrame:
-    table = _conversion_table(spark, data_dir)
+    table = written(_conversion_table(spark, data_dir), "conversion")
     enc = FE.fit_encoding(table, FE.FeatureSpec(drop_first=drop_first, scale=scale))
     return enc.long_form(table, USER)
 
 
 def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = _conversion_table(spark, data_dir)
+    table = written(_conversion_table(spark, data_dir), "conversion")
     enc = FE.fit_encoding(table, FE.FeatureSpec())
     return FE.polynomial_long_form(enc, table, USER)
 
@@ -400,17 +413,17 @@ def feature_vif(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _segments(spark: SparkSession, data_dir: str) -> Snapshot:
     ws = workspace(spark, data_dir)
-    snap = ws.latest(at_label="segment_users")
+    snap = ws.latest(at_label="segment_users_2")
     if snap is None:
         segment_users(spark, data_dir)
-        snap = ws.latest(at_label="segment_users")
+        snap = ws.latest(at_label="segment_users_2")
     return snap
 
 
 def segment_users(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
-    prof = profiles.build_visitor_profiles(open_export(spark, data_dir).events)
+    prof = written(profiles.build_visitor_profiles(open_export(spark, data_dir).events), "profiles")
     feats, names = models.segment_features(prof)
-    snap = workspace(spark, data_dir).begin("segment_users")
+    snap = workspace(spark, data_dir).begin(f"segment_users_{k}")
     feats = snap.write("features", feats.select(USER, "country", "brand", "device_category", "features"))
     model = models.kmeans(k).fit(feats)
     assigned = models.number_by_size(model.transform(feats))
@@ -424,7 +437,7 @@ def segment_users(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
 
 
 def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    prof = profiles.build_visitor_profiles(open_export(spark, data_dir).events)
+    prof = written(profiles.build_visitor_profiles(open_export(spark, data_dir).events), "profiles")
     feats, _ = models.segment_features(prof)
     snap = workspace(spark, data_dir).begin("choose_k")
     feats = snap.write("features", feats.select(USER, "features"))

@@ -74,3 +74,5 @@ FACT_COLUMNS = [
     "check_out", "event_date", "total_nights", "days_to_check_in", "seconds_since_first_touch",
     "event_timestamp",
 ]
+
+SESSION_EVENTS = "user_pseudo_id string, event_name string, event_params string, event_timestamp bigint"

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 
 EVENTS_TABLE = "web_events"
+SESSION_EVENTS_TABLE = "session_events"
 HOSTS_TABLE = "hotel_hosts"
 ALIASES_TABLE = "hotel_aliases"
 FUNNEL_TABLE = "funnel_steps"
@@ -90,6 +91,11 @@ class Export:
     def events(self) -> DataFrame:
         return read_events(self.spark, table_path(self.data_dir, EVENTS_TABLE))
 
+    @property
+    def session_events(self) -> DataFrame:
+        """Events of the booking engine that keeps one session id for a whole visit."""
+        return self.spark.read.schema(schemas.SESSION_EVENTS).parquet(table_path(self.data_dir, SESSION_EVENTS_TABLE))
+
     @property
     def hotel_hosts(self) -> DataFrame:
         return read_hotel_hosts(self.spark, table_path(self.data_dir, HOSTS_TABLE))

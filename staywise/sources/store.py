@@ -124,3 +124,12 @@ def scratch_store(spark: SparkSession, purpose: str, root: Optional[str] = None)
     """A store in a fresh folder under the shared root (or ``root`` when given)."""
     base = root or shared_root(spark)
     return SnapshotStore(spark, os.path.join(base, "staywise", purpose, uuid.uuid4().hex), purpose)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder under the shared root and read back.
+
+    Several readers then share one computation, and a join sees a plain scan,
+    whose crowded partitions Spark can split.
+    """
+    return scratch_store(df.sparkSession, "work").begin(name).write(name, df)
