@@ -36,6 +36,12 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
+def row_sums(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the ``values`` that belong to each of ``size`` rows."""
+    places = rows[:, None] * values.shape[1] + np.arange(values.shape[1])
+    return np.bincount(places.ravel(), values.ravel(), size * values.shape[1]).reshape(size, -1)
+
+
 class BilinearModel:
     """Vectors of units as context and as target, one weight per context place, and biases."""
 
@@ -49,26 +55,28 @@ class BilinearModel:
 
     def train(self, before: np.ndarray, units: np.ndarray, rng: np.random.Generator, rate: float = 0.1) -> None:
         """One pass; ``before`` holds the two preceding units of each one."""
-        squares = [np.full_like(x, 1e-4) for x in (self.context, self.target, self.places)]
-        noise_bias = np.log(self.noise * NOISE)
+        learned = [x.astype(np.float32) for x in (self.context, self.target, self.places)]
+        context, target, places = learned
+        squares = [np.full_like(x, 1e-4) for x in learned]
+        bias, noise_bias = self.bias.astype(np.float32), np.log(self.noise * NOISE).astype(np.float32)
         for at in range(0, len(units), BATCH):
             near, wanted = before[at : at + BATCH], units[at : at + BATCH]
             sampled = rng.choice(len(self.noise), NOISE, p=self.noise)
-            parts = self.context[near]
-            guess = (parts * self.places).sum(1)
-            true = 1 / (1 + np.exp((guess * self.target[wanted]).sum(1) + self.bias[wanted] - noise_bias[wanted]))
-            false = -1 / (1 + np.exp(-(guess @ self.target[sampled].T + self.bias[sampled] - noise_bias[sampled])))
-            back = true[:, None] * self.target[wanted] + false @ self.target[sampled]
-            steps = [np.zeros_like(x) for x in (self.context, self.target)]
-            np.add.at(steps[1], wanted, true[:, None] * guess)
-            np.add.at(steps[1], sampled, false.T @ guess)
-            for place in (0, 1):
-                np.add.at(steps[0], near[:, place], back * self.places[place])
-            steps.append((parts * back[:, None]).sum(0))
-            for values, step, square in zip((self.context, self.target, self.places), steps, squares, strict=True):
-                step /= len(units[at : at + BATCH]) ** 0.5
+            parts = context[near]
+            guess = parts[:, 0] * places[0] + parts[:, 1] * places[1]
+            true = 1 / (1 + np.exp((guess * target[wanted]).sum(1) + bias[wanted] - noise_bias[wanted]))
+            false = -1 / (1 + np.exp(-(guess @ target[sampled].T + bias[sampled] - noise_bias[sampled])))
+            back = true[:, None] * target[wanted] + false @ target[sampled]
+            steps = [
+                sum(row_sums(near[:, place], back * places[place], len(context)) for place in (0, 1)),
+                row_sums(wanted, true[:, None] * guess, len(target)) + row_sums(sampled, false.T @ guess, len(target)),
+                np.stack([(parts[:, place] * back).sum(0) for place in (0, 1)]),
+            ]
+            for values, step, square in zip(learned, steps, squares, strict=True):
+                step = (step / len(wanted) ** 0.5).astype(np.float32)
                 square += step**2
                 values += rate * step / np.sqrt(square)
+        self.context, self.target, self.places = (x.astype(float) for x in learned)
 
     def normalisers(self) -> np.ndarray:
         """Logarithm of the sum over all units, for every pair of preceding units."""
@@ -80,9 +88,15 @@ class BilinearModel:
             out[first] = top + np.log(np.exp(scores - top[:, None]).sum(1))
         return out
 
-    def log_probability(self, before: np.ndarray, units: np.ndarray, normalisers: np.ndarray) -> np.ndarray:
-        guess = (self.context[before] * self.places).sum(1)
-        return (guess * self.target[units]).sum(1) + self.bias[units] - normalisers[before[:, 0], before[:, 1]]
+    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What either preceding unit adds to the score of every unit, and the normalisers."""
+        return (self.context * self.places[0]) @ self.target.T, (self.context * self.places[1]) @ self.target.T + self.bias, self.normalisers()
+
+
+def log_probability(before: np.ndarray, units: np.ndarray, tables: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """Natural logarithm of each unit's probability after the two ``before`` it."""
+    first, second, normalisers = tables
+    return first[before[:, 0], units] + second[before[:, 1], units] - normalisers[before[:, 0], before[:, 1]]
 
 
 class Vocabulary:
@@ -173,12 +187,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     frequent = counts.filter(F.col("n") >= limit).toPandas()
     vocabulary = Vocabulary(frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64), total, distinct)
     model = train_model(training, vocabulary)
-    shared = spark.sparkContext.broadcast((vocabulary, model, model.normalisers()))
+    shared = spark.sparkContext.broadcast((vocabulary, model.tables()))
     kept = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
     base_rest, own_rest = total + distinct + 1, vocabulary.rest_total + vocabulary.rest_distinct + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, bilinear, normalisers = shared.value
+        words, tables = shared.value
         rest = len(words.frequency) - 1
         for batch in batches:
             own, bounds = tokens(batch.column("text"))
@@ -189,7 +203,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 units, times = words.find(part)
                 known = times > 0
                 base = np.where(known, np.log10((times + 1) / base_rest), 0)
-                logs = bilinear.log_probability(words.before(units, starts), units, normalisers) / np.log(10)
+                logs = log_probability(words.before(units, starts), units, tables) / np.log(10)
                 logs += np.where((units == rest) & known, np.log10((times + 1) / own_rest), 0)
                 for line, values in enumerate((known, base, logs)):
                     found[line, row:upto] = np.add.reduceat(values.astype(float), starts)
