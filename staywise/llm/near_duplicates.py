@@ -212,32 +212,25 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     signed = staged(_signatures(docs, weights), "signatures")
     usable = signed.filter(F.col("content").isNotNull() & F.col("doc_id").isNotNull())
     texts = staged(usable.groupBy("content").agg(F.min("doc_id").alias("member"), F.first("bands").alias("bands")), "distinct_texts")
-    waiting = staged(texts.select("member", F.posexplode("bands").alias("band", "key")), "bands")
-    crowded = staged(waiting.groupBy("band", "key").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "shared_bands")
-    waiting = staged(waiting.join(crowded, ["band", "key"]).join(texts.select("member", "bands"), "member"), "waiting")
-    wanted = waiting.select(F.col("member").alias("doc_id")).distinct()
-    compared = staged(docs.select("doc_id", "text").join(staged(wanted, "wanted"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared_texts")
-    links = []
+    waiting = texts.select("member", "bands", F.posexplode("bands").alias("band", "key1"))
+    for level in range(2, LEVELS + 1):
+        waiting = waiting.withColumn(f"key{level}", F.xxhash64(f"key{level - 1}", F.get("bands", (F.col("band") + level - 1) % BANDS)))
+    waiting, compared, links = waiting.drop("bands"), None, []
     for level in range(1, LEVELS + 1):
-        if waiting.isEmpty():
+        group = ["band", f"key{level}"]
+        leaders = waiting.groupBy(*group).agg(F.min("member").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
+        led = staged(waiting.join(staged(leaders, "leaders"), group).filter("member != leader").drop(f"key{level}"), "led")
+        if led.isEmpty():
             break
-        leaders = staged(waiting.groupBy("band", "key").agg(F.min("member").alias("leader")), "leaders")
-        led = waiting.join(leaders, ["band", "key"]).filter("member != leader")
-        pairs = staged(led.select("member", "leader").distinct(), "pairs")
-        joined = pairs.join(compared.withColumnsRenamed({"doc_id": "member"}), "member").join(
+        if compared is None:
+            wanted = staged(led.select(F.explode(F.array("member", "leader")).alias("doc_id")).distinct(), "wanted")
+            compared = staged(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared_texts")
+        joined = led.select("member", "leader").distinct().join(compared.withColumnsRenamed({"doc_id": "member"}), "member").join(
             compared.withColumnsRenamed({"doc_id": "leader", "text": "leader_text"}), "leader"
         )
         judged = staged(_similar(joined, weights, threshold), "judged")
         links.append(judged.filter("similar").select("member", "leader"))
-        following = F.get("bands", (F.col("band") + level) % BANDS)
-        unlike = staged(
-            led.join(judged.filter("not similar"), ["member", "leader"]).select(
-                "member", "bands", "band", F.xxhash64("key", following).alias("key")
-            ),
-            "unlike",
-        )
-        left = unlike.groupBy("band", "key").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-        waiting = staged(unlike.join(left, ["band", "key"]), "waiting")
+        waiting = led.join(judged.filter("not similar"), ["member", "leader"]).drop("leader", "similar")
     classed = texts.select("content", F.col("member").alias("class_id"))
     if links:
         every = links[0]
