@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from typing import Optional
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from staywise.llm.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-MAX_STORED = 400_000
+MAX_STORED = 150_000
 
 
 class PieceCodec:
@@ -218,10 +219,11 @@ def encode_documents(docs: DataFrame, model_path: str, with_ids: bool = False) -
                 ids_hashes.append(hashlib.sha256(joined.encode()).hexdigest())
                 text_hashes.append(hashlib.sha256(decoded.encode()).hexdigest())
                 if with_ids:
-                    ids.append([int(i) for i in joined.split(",")] if joined else [])
+                    ids.append(np.fromiter(map(int, joined.split(",")), np.int32, counts[-1]) if joined else np.zeros(0, np.int32))
             columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids_hashes, pa.string()), pa.array(text_hashes, pa.string())]
             if with_ids:
-                columns.append(pa.array(ids, pa.list_(pa.int32())))
+                ends = np.cumsum([0, *counts]).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids]))))
             yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
