@@ -8,10 +8,12 @@ similarity; draws are banded, and documents that share a band are compared in
 full.  Linked documents form classes.
 
 Exact copies are joined first, so only different texts are compared, and the
-documents of a band are compared with one leader instead of all with all.
+documents of a band are first compared with one leader instead of all with all.
 Those unlike the leader are grouped anew by this band and the next one
 together, then by three.  Similar documents share most bands and
-stay together, while the others part quickly.
+stay together, while the others part quickly.  This finds most of each class.
+Where a band still holds several classes, every pair of documents from
+different classes is then compared, in blocks that different tasks can take.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from staywise.llm.tables import read_table, staged
 BANDS, ROWS = 12, 3
 #: Comparisons with a leader: by one band, then by two, then by three together.
 LEVELS = 3
+#: Documents on one side of a block of comparisons.
+BLOCK = 128
 #: Words in at least this share of all documents have a weight of their own; rarer ones all weigh the most.
 COMMON = 0.001
 TABLE_BITS = 14
@@ -200,6 +204,62 @@ def _classes(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _joined_classes(banded: DataFrame, classes: DataFrame, texts: DataFrame, weights, threshold: float) -> DataFrame | None:
+    """Pairs of classes (``member, leader``) with similar documents in a common band; None if no band has two classes.
+
+    In each band, documents outside its largest class are compared with all
+    that are not of their own class.
+    """
+
+    def compare(cell: pa.Table) -> pa.Table:
+        examined, own = cell.column("examined").to_numpy(), cell.column("class_id").combine_chunks().dictionary_encode()
+        group = own.indices.to_numpy()
+        words, bounds = word_hashes(cell.column("text").combine_chunks())
+        keys, weight, starts = weights.value.weighted(_known(words), bounds)
+        weight, (names, place) = weight.astype(float), np.unique(keys, return_inverse=True)
+        total, mine, found = np.add.reduceat(weight, starts[:-1]), np.zeros(len(names)), set()
+        for row in np.flatnonzero(examined):
+            part = slice(starts[row], starts[row + 1])
+            mine[place[part]] = weight[part]
+            shared = np.add.reduceat(np.minimum(mine[place], weight), starts[:-1])
+            mine[place[part]] = 0
+            alike = (shared >= threshold * (total[row] + total - shared)) & (group != group[row])
+            found.update((int(group[row]), int(other)) for other in np.unique(group[alike]))
+        sides = np.array(sorted(found), np.int64).reshape(-1, 2).T
+        return pa.table({name: own.dictionary.take(pa.array(side)) for name, side in zip(("member", "leader"), sides, strict=True)})
+
+    group = ["band", "key1"]
+    sizes = classes.groupBy("class_id").agg(F.count("*").alias("size"))
+    of_class = classes.join(sizes, "class_id")
+    known = staged(
+        banded.join(of_class, "member", "left").select(*group, "member", F.coalesce("class_id", "member").alias("class_id"), F.coalesce("size", F.lit(1)).alias("size")),
+        "band_members",
+    )
+    crowds = known.groupBy(*group).agg(
+        F.count("*").alias("n"), F.max(F.struct("size", "class_id")).alias("largest"), F.min("class_id").alias("least"), F.max("class_id").alias("most"),
+        F.bit_xor(F.xxhash64("member")).alias("members"),
+    )
+    # The leader has met everyone, so two are done; bands with the same members need one look.
+    crowds = staged(crowds.filter("n > 2 and least < most").dropDuplicates(["n", "members"]).select(*group, "n", F.col("largest.class_id").alias("main")), "crowds")
+    if crowds.isEmpty():
+        return None
+    mixed_bands = staged(known.join(crowds, group).select(*group, "member", "class_id", "n", (F.col("class_id") != F.col("main")).alias("outside")), "mixed_bands")
+    outside = staged(mixed_bands.filter("outside").groupBy(*group).agg(F.count("*").alias("n_outside")), "outside")
+    blocks = mixed_bands.join(outside, group).withColumns({"down": F.ceil(F.col("n_outside") / BLOCK), "across": F.ceil(F.col("n") / BLOCK)})
+    down, across = (F.pmod(F.xxhash64("member"), F.col(side)) for side in ("down", "across"))
+    every = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("down") - 1), lambda i: F.struct(i.alias("i"), across.alias("j"), (F.col("outside") & (F.col("across") * F.col("down") == 1)).alias("examined")))
+    only = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("across") - 1), lambda j: F.struct(down.alias("i"), j.alias("j"), F.lit(True).alias("examined")))
+    cells = F.when(F.col("outside") & (F.col("across") * F.col("down") > 1), F.concat(every, only)).otherwise(every)
+    dealt = staged(blocks.select(*group, "member", "class_id", F.inline(cells)), "blocks")
+    kind = classes.schema["member"].dataType.simpleString()
+    return (
+        dealt.join(texts.withColumnRenamed("doc_id", "member"), "member")
+        .select(*group, "i", "j", "class_id", "examined", "text")
+        .groupBy(*group, "i", "j")
+        .applyInArrow(compare, f"member {kind}, leader {kind}")
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Class of every document: ``doc_id, class_id, n_in_class``, one row per input row.
 
@@ -216,6 +276,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     for level in range(2, LEVELS + 1):
         waiting = waiting.withColumn(f"key{level}", F.xxhash64(f"key{level - 1}", F.get("bands", (F.col("band") + level - 1) % BANDS)))
     waiting, compared, links = waiting.drop("bands"), None, []
+    banded = waiting.select("member", "band", "key1")
     for level in range(1, LEVELS + 1):
         group = ["band", f"key{level}"]
         leaders = waiting.groupBy(*group).agg(F.min("member").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
@@ -231,13 +292,19 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         judged = staged(_similar(joined, weights, threshold), "judged")
         links.append(judged.filter("similar").select("member", "leader"))
         waiting = led.join(judged.filter("not similar"), ["member", "leader"]).drop("leader", "similar")
-    classed = texts.select("content", F.col("member").alias("class_id"))
-    if links:
+    classed = texts.select("content", "member", F.col("member").alias("class_id"))
+    if compared is not None:
         every = links[0]
         for more in links[1:]:
             every = every.union(more)
-        merged = _classes(every).withColumnRenamed("class_id", "merged")
-        classed = texts.select("content", "member").join(merged, "member", "left").select("content", F.coalesce("merged", "member").alias("class_id"))
+        merged = _classes(every)
+        shared = banded.join(compared.select(F.col("doc_id").alias("member")), "member", "left_semi")
+        joined = _joined_classes(shared, merged, compared, weights, threshold)
+        classed = texts.select("content", "member").join(merged, "member", "left").select("content", F.coalesce("class_id", "member").alias("class_id"))
+        if joined is not None:
+            further = _classes(joined).select(F.col("member").alias("class_id"), F.col("class_id").alias("merged"))
+            classed = classed.join(further, "class_id", "left").select("content", F.coalesce("merged", "class_id").alias("class_id"))
+    classed = classed.select("content", "class_id")
     whole = signed.select("doc_id", "content").join(staged(classed, "text_classes"), "content", "left")
     result = staged(whole.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")), "documents")
     sizes = staged(result.groupBy("class_id").agg(F.count("*").alias("n_in_class")).filter("n_in_class > 1"), "sizes")
