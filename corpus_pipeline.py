@@ -6,9 +6,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staywise.llm import language_id, mixing, near_duplicates, passages, pieces
-from staywise.llm.tables import read_table
+from staywise.llm.tables import read_table, staged
 from staywise.sources.store import shared_root
 
 
@@ -19,9 +20,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate class."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return docs.join(classes.filter("doc_id = class_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of every near-duplicate class: the smallest id, and one without an id only if none has one.
+
+    Rows are told apart by a number of their own, so ids may be missing or repeat.
+    """
+    rows = staged(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered_rows")
+    classes = near_duplicates.near_duplicate_classes(rows.select(F.col("row_id").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_id")
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_id")
+    kept = rows.select("row_id", "doc_id").join(classes, "row_id").groupBy("class_id").agg(F.min(order).alias("kept"))
+    return rows.join(kept.select("kept.row_id"), "row_id", "left_semi").select(*docs.columns)
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
