@@ -5,7 +5,7 @@ Words are what lies between ASCII blanks, with A-Z lower-cased.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,21 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], text: str = "text", most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of Arrow batches with at most ``most`` bytes of text each, or a single row.
+
+    What is derived from a slice takes many times its size, and a batch of long texts may hold hundreds of megabytes.
+    """
+    for batch in batches:
+        texts = batch.column(text).cast(pa.large_string())
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        row = 0
+        while row < len(batch):
+            upto = max(int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1, row + 1)
+            yield batch.slice(row, upto - row)
+            row = upto
+
+
 def word_bounds(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and past-the-last byte of every word; no word crosses the ``ends`` of texts."""
     gap = np.concatenate([[True], _BLANK[data], [True]])
