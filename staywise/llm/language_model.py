@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.llm.language_id import fold
-from staywise.llm.shingles import row_blocks, word_hashes
+from staywise.llm.shingles import row_blocks, small_batches, word_hashes
 from staywise.llm.tables import read_table, staged
 
 END = np.uint64(2)
@@ -134,7 +134,7 @@ def count_words(training: DataFrame) -> DataFrame:
     """How often each word occurs in ``training``: ``word`` (its hash) and ``n``; the end of a text counts as one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             names, times = np.unique(tokens(batch.column("text"))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(times.astype(np.int64))], ["word", "n"])
 
@@ -147,7 +147,7 @@ def train_model(training: DataFrame, vocabulary: Vocabulary) -> BilinearModel:
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, rng, seen = BilinearModel(shared.value.frequency), np.random.default_rng(1), 0
-        for batch in batches:
+        for batch in small_batches(batches):
             own, bounds = tokens(batch.column("text"))
             for row, upto in row_blocks(bounds, 300_000):
                 units, _ = shared.value.find(own[bounds[row] : bounds[upto]])
@@ -194,7 +194,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, tables = shared.value
         rest = len(words.frequency) - 1
-        for batch in batches:
+        for batch in small_batches(batches):
             own, bounds = tokens(batch.column("text"))
             found = np.zeros((3, len(batch)))
             rare, rare_sizes = [], []

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.llm.shingles import WORDS_PER_SHINGLE, mixed, row_blocks, shingle_hashes, word_hashes
+from staywise.llm.shingles import WORDS_PER_SHINGLE, mixed, row_blocks, shingle_hashes, small_batches, word_hashes
 from staywise.llm.tables import read_table, staged
 
 BANDS, ROWS = 12, 3
@@ -113,7 +113,7 @@ def word_weights(docs: DataFrame) -> ShingleWeights:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             words, bounds = word_hashes(batch.column("text"))
             found = []
             for row, upto in row_blocks(bounds, 1_000_000):
@@ -139,7 +139,7 @@ def _signatures(docs: DataFrame, weights) -> DataFrame:
     """``doc_id``, a hash of the sequence of words (null without any) and the bands of each row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             words, bounds = word_hashes(batch.column("text"))
             content, bands = [None] * len(batch), [None] * len(batch)
             for row, upto in row_blocks(bounds, 150_000):
@@ -167,7 +167,7 @@ def _similar(pairs: DataFrame, weights, threshold: float) -> DataFrame:
     """Add the weighted Jaccard similarity of ``text`` and ``leader_text``; keep ``member, leader, similar``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(small_batches(batches), "leader_text"):
             sides = [word_hashes(batch.column(name)) for name in ("text", "leader_text")]
             out = np.zeros(len(batch))
             for row in range(len(batch)):
