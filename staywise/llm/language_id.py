@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staywise.llm.shingles import small_batches
 from staywise.llm.tables import read_table, staged
 
 ORDER = 4
@@ -152,6 +153,8 @@ class LanguageModels:
 
     def predict(self, texts: list[str], tolerance: float) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, confidence from 0 to 1, and whether the text is rejected."""
+        if not self.languages:
+            return [UNKNOWN_LANGUAGE] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
         entropy, size, letters = self.entropies(texts)
         best = entropy.argmin(1)
         odds = np.exp((entropy.min(1, keepdims=True) - entropy) * np.minimum(size, 100)[:, None])
@@ -189,7 +192,8 @@ def learn_languages(labelled: DataFrame, characters_per_language: int = 2_000_00
 
     Each language is learned from whole texts chosen by a hash of the text, of
     about ``characters_per_language`` in total, or all it has.  A fifth of
-    them is kept back to see which cross-entropy is usual.
+    them is kept back to see which cross-entropy is usual.  Without any
+    labelled text there are no languages, and every text is rejected.
     """
     mark = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_000))
     known = labelled.select("lang", "text", F.length("text").alias("size"), mark.alias("mark")).dropna()
@@ -203,7 +207,7 @@ def learn_languages(labelled: DataFrame, characters_per_language: int = 2_000_00
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, langs = _texts(batch), np.array(batch.column("lang").to_pylist(), object)
             for rows, part in _blocks(texts):
                 packed, of, _ = sequences(part)
@@ -218,13 +222,13 @@ def learn_languages(labelled: DataFrame, characters_per_language: int = 2_000_00
     if counts.empty:
         counts = sample.mapInArrow(count, schema).groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
     if counts.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModels([], [], [], [], [], np.zeros(0), np.zeros(0))
     languages = sorted(counts["lang"].unique())
     numbers = counts["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy(np.int64)
     models = LanguageModels.fit(languages, numbers, counts["key"].to_numpy(np.int64).view(np.uint64), counts["n"].to_numpy())
 
     def usual(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             entropy, size, _ = models.entropies(_texts(batch))
             own = np.array([languages.index(x) if x in languages else -1 for x in batch.column("lang").to_pylist()])
             ok = np.flatnonzero((own >= 0) & (size >= 50))
@@ -253,7 +257,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, tolerance: float
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             names, score, rejected = shared.value.predict(_texts(batch), tolerance)
             columns = [pa.array(names, pa.string()), pa.array(score, pa.float64()), pa.array(rejected, pa.bool_())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.llm.shingles import WORDS_PER_SHINGLE, mixed, row_blocks, shingle_hashes, small_batches, word_hashes
-from staywise.llm.tables import read_table, staged
+from staywise.llm.tables import read_table, staged, with_temporary_tables
 
 BANDS, ROWS = 12, 3
 #: Comparisons with a leader: by one band, then by two, then by three together.
@@ -260,6 +260,7 @@ def _joined_classes(banded: DataFrame, classes: DataFrame, texts: DataFrame, wei
     )
 
 
+@with_temporary_tables
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Class of every document: ``doc_id, class_id, n_in_class``, one row per input row.
 

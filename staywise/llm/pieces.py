@@ -26,6 +26,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
+from staywise.llm.shingles import small_batches
 from staywise.llm.tables import read_table
 
 SPACE = "▁"
@@ -209,7 +210,7 @@ def encode_documents(docs: DataFrame, model_path: str, with_ids: bool = False) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(model.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, ids_hashes, text_hashes, ids = [], [], [], []
             for value in batch.column("text"):
                 parts = list(codec.encoded_parts(value.as_py() or ""))

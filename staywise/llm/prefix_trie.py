@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.llm.sorted_rows import batches_of, grouped_and_sorted, rows_of
-from staywise.llm.tables import staged
+from staywise.llm.tables import staged, with_temporary_tables
 
 ROOT = bytes(16)
 #: A parent with more than this share of all nodes as children is looked up apart; there are at most as many as its inverse.
@@ -88,6 +88,7 @@ def _end_digests(openings: DataFrame) -> DataFrame:
     return grouped_and_sorted(pieces, "node", "first_id").mapInArrow(digest, "node binary, ends_sha256 string")
 
 
+@with_temporary_tables
 def subtree_sums(tree: DataFrame, *values: str) -> DataFrame:
     """Sum of each of ``values`` (whole numbers) over the subtree of every node of ``tree``.
 
