@@ -11,6 +11,8 @@ threshold and falls back to a shuffle join otherwise).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -149,7 +151,17 @@ def canonical_hotels(df: DataFrame, hotel_aliases: DataFrame) -> DataFrame:
 
 
 def booking_facts(events: DataFrame, hotel_hosts: DataFrame) -> DataFrame:
-    """Purchases, cart adds and failed searches stacked, tagged by ``fact``.
+    """Purchases, cart adds and failed searches stacked, tagged by ``fact``: the columns that all reports need."""
+    return stacked_facts(events, hotel_hosts).select(*schemas.FACT_COLUMNS)
+
+
+def fact_table(stacked: DataFrame, fact: str, columns: Sequence[str]) -> DataFrame:
+    """One fact table out of ``stacked_facts``, as its own builder would return it."""
+    return stacked.filter(F.col("fact") == F.lit(fact)).withColumn("event_name", F.col("fact")).select(*columns)
+
+
+def stacked_facts(events: DataFrame, hotel_hosts: DataFrame) -> DataFrame:
+    """Purchases, cart adds and failed searches with the columns of all three, tagged by ``fact``.
 
     One scan serves all three: the rows of the three event names are parsed
     once and each column takes its fact's rule (item dates, strict for
@@ -176,6 +188,7 @@ def booking_facts(events: DataFrame, hotel_hosts: DataFrame) -> DataFrame:
     cols = parsed.select(
         USER, "fact", "event_timestamp", "seconds_since_first_touch", "event_date", "_params",
         F.when(~is_search, _item(R.ITEM_ROOM_CODE)).alias("room_code"),
+        F.when(~is_search, _item(R.ITEM_ROOM_NAME)).alias("room_name"),
         F.when(is_search, R.cleaned_param(F.col("_params"), "room1_occupancy"))
         .otherwise(_item(R.ITEM_OCCUPANCY)).alias("occupancy"),
         F.when(is_search, C.iso_date(R.cleaned_param(F.col("_params"), "checkinDate")))
@@ -185,9 +198,7 @@ def booking_facts(events: DataFrame, hotel_hosts: DataFrame) -> DataFrame:
         F.when(is_purchase, _item(R.ITEM_PRICE).try_cast("double")).alias("price"),
     )
     facts = _stay_metrics(with_hotel(cols, hotel_hosts))
-    return facts.filter((F.col("fact") != F.lit("purchase")) | F.col("price").isNotNull()).select(
-        *schemas.FACT_COLUMNS
-    )
+    return facts.filter((F.col("fact") != F.lit("purchase")) | F.col("price").isNotNull())
 
 
 def refund_hotels(events: DataFrame, hotel_hosts: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import Optional, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.store import written
 from .ordering import exact_quantiles
 
 OTHER = "Other"
@@ -28,14 +29,26 @@ def top_values(df: DataFrame, column: str, n: int) -> DataFrame:
 
 
 def bucket_top_n(df: DataFrame, column: str, n: int, output: Optional[str] = None) -> DataFrame:
-    """Keep the ``n`` commonest values of ``column``; every other value and null becomes 'Other'.
+    """Every row with the ``n`` commonest values of ``column`` kept and all others and null as 'Other'.
 
-    The kept list has at most ``n`` rows, so it is broadcast.
+    For rows that are needed one by one; ``top_n_groups`` serves totals with a single read of ``df``.
     """
-    output = output or column
     keep = top_values(df, column, n).select(F.col(column).alias("_kept"))
     joined = df.join(F.broadcast(keep), df[column] == keep["_kept"], "left")
-    return joined.withColumn(output, F.coalesce(F.col("_kept"), F.lit(OTHER))).drop("_kept")
+    return joined.withColumn(output or column, F.coalesce(F.col("_kept"), F.lit(OTHER))).drop("_kept")
+
+
+def top_n_groups(df: DataFrame, column: str, n: int, output: str, **sums: Column) -> DataFrame:
+    """``rows`` and the given sums per value of ``column``: its ``n`` commonest values, all others and null as 'Other'.
+
+    ``df`` is read once.  Its counts per value are written, and only their
+    tail is folded; the kept list has at most ``n`` rows, so it is broadcast.
+    """
+    totals = {"rows": F.count(F.lit(1)), **{name: F.sum(value) for name, value in sums.items()}}
+    counts = written(df.groupBy(column).agg(*[total.alias(name) for name, total in totals.items()]), "counts")
+    top = counts.filter(F.col(column).isNotNull()).orderBy(F.col("rows").desc(), F.col(column)).limit(n)
+    kept = counts.join(F.broadcast(top.select(F.col(column).alias("_kept"))), F.col(column) == F.col("_kept"), "left")
+    return kept.groupBy(F.coalesce(F.col("_kept"), F.lit(OTHER)).alias(output)).agg(*[F.sum(name).alias(name) for name in totals])
 
 
 def frequency(df: DataFrame, column: str, count_name: str = "rows") -> DataFrame:
@@ -71,8 +84,7 @@ def event_name_counts(events: DataFrame) -> DataFrame:
 
 def events_by_country(events_with_country: DataFrame) -> DataFrame:
     """Event rows by country; the ten commonest kept, others and null as 'Other'."""
-    bucketed = bucket_top_n(events_with_country, "country", 10, "country_group")
-    return frequency(bucketed, "country_group", "events")
+    return top_n_groups(events_with_country, "country", 10, "country_group").withColumnRenamed("rows", "events")
 
 
 # ---------------------------------------------------------------- profiles
@@ -83,23 +95,22 @@ def with_share(counts: DataFrame, count_col: str, name: str = "share") -> DataFr
 
 
 def visitors_by_country(profiles: DataFrame) -> DataFrame:
-    bucketed = bucket_top_n(profiles, "country", 10, "country_group")
-    return with_share(frequency(bucketed, "country_group", "visitors"), "visitors")
+    return with_share(top_n_groups(profiles, "country", 10, "country_group").withColumnRenamed("rows", "visitors"), "visitors")
 
 
 def top_country_conversion(users: DataFrame) -> DataFrame:
-    bucketed = bucket_top_n(users, "country", 10, "country_group")
-    return bucketed.groupBy("country_group").agg(
-        F.count(F.lit(1)).alias("visitors"),
-        F.count_if(F.col("purchase") | F.col("add_to_cart")).alias("converted"),
-    ).withColumn("conversion_rate", F.col("converted") / F.col("visitors"))
+    converted = F.coalesce(F.col("purchase") | F.col("add_to_cart"), F.lit(False)).cast("long")
+    groups = top_n_groups(users, "country", 10, "country_group", converted=converted).withColumnRenamed("rows", "visitors")
+    return groups.withColumn("conversion_rate", F.col("converted") / F.col("visitors"))
+
+
+def _mean_events(profiles: DataFrame, column: str, n: int, output: str) -> DataFrame:
+    groups = top_n_groups(profiles, column, n, output, events=F.col("num_events"))
+    return groups.select(output, F.col("rows").alias("visitors"), (F.col("events") / F.col("rows")).alias("mean_num_events"))
 
 
 def mean_events_by_country(profiles: DataFrame) -> DataFrame:
-    bucketed = bucket_top_n(profiles, "country", 10, "country_group")
-    means = bucketed.groupBy("country_group").agg(
-        F.count(F.lit(1)).alias("visitors"), F.avg("num_events").alias("mean_num_events")
-    )
+    means = _mean_events(profiles, "country", 10, "country_group")
     return ranked(means, [F.col("mean_num_events").desc(), F.col("country_group")])
 
 
@@ -109,10 +120,7 @@ def top_brands(profiles: DataFrame) -> DataFrame:
 
 
 def mean_events_by_brand(profiles: DataFrame) -> DataFrame:
-    bucketed = bucket_top_n(profiles, "brand", 15, "brand_group")
-    return bucketed.groupBy("brand_group").agg(
-        F.count(F.lit(1)).alias("visitors"), F.avg("num_events").alias("mean_num_events")
-    )
+    return _mean_events(profiles, "brand", 15, "brand_group")
 
 
 def buyer_days_to_last_event(profiles: DataFrame) -> DataFrame:

@@ -10,14 +10,18 @@ decided from two class counts.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from typing import Optional, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .ordering import global_rank
+from ..sources.store import written
+from .ordering import cumulative, global_rank
 
 
 def class_counts(df: DataFrame, label: str) -> dict:
@@ -91,111 +95,89 @@ def with_weights(df: DataFrame, label: str, weights: DataFrame, name: str = "wei
 SMOTE_SCHEMA = "user_pseudo_id string, conversion int, synthetic boolean, features array<double>"
 
 
+#: Distinct vectors in a block of the neighbour search.
+BLOCK_ROWS = 256
+
+
 def _projection_direction(df: DataFrame, vec: str, dim: int, seed: int) -> list:
-    """The coordinate axis holding most of the variance when one does, else a seeded random unit vector.
+    """A unit vector close to the coordinate axis with most of the variance, with a seeded random share of the others.
 
-    Any unit direction keeps the neighbour search exact; a dominant axis
-    makes its band much narrower.
+    Any unit direction keeps the neighbour search exact.  The main axis makes
+    bands narrow; the others tell rows apart that are equal on it.
     """
-    import numpy as np
-
     var = df.select(*[F.var_pop(F.col(vec)[i]).alias(f"v{i}") for i in range(dim)]).first()
     v = np.array([float(var[i] or 0.0) for i in range(dim)])
-    if v.sum() > 0 and v.max() > 0.5 * v.sum():
-        axis = np.zeros(dim)
-        axis[int(v.argmax())] = 1.0
-        return list(axis)
-    rng = np.random.default_rng(seed)
-    r = rng.normal(size=dim)
-    return list(r / np.linalg.norm(r))
+    direction = np.random.default_rng(seed).normal(size=dim) * 0.3 / max(dim, 1) ** 0.5
+    direction[int(v.argmax())] = 1.0
+    return list(direction / np.linalg.norm(direction))
+
+
+def _neighbour_bounds(points: DataFrame, vec: str, k: int, candidates: int) -> DataFrame:
+    """``points`` with ``_r``, an upper bound of the distance to the ``k``-th nearest other point.
+
+    Each is measured against its neighbours in the order of ``_p``, one Arrow batch at a time.
+    """
+
+    def bound(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before = None
+        for pdf in batches:
+            own = np.array(pdf[vec].tolist(), dtype=float).reshape(len(pdf), -1)
+            x = own if before is None else np.concatenate([before, own])
+            distances = []
+            for o in range(1, min(candidates, len(x) - 1) + 1):
+                d = np.sqrt(((x[o:] - x[:-o]) ** 2).sum(axis=1))
+                distances += [np.append(d, np.full(o, np.inf)), np.append(np.full(o, np.inf), d)]
+            nearest = np.partition(np.stack(distances), k - 1, axis=0)[k - 1] if len(distances) >= k else np.full(len(x), np.inf)
+            before = x[-candidates:]
+            yield pdf.assign(_r=nearest[len(x) - len(pdf) :])
+
+    ordered = points.repartitionByRange("_p", "_id").sortWithinPartitions("_p", "_id")
+    return ordered.mapInPandas(bound, T.StructType([*points.schema.fields, T.StructField("_r", T.DoubleType())]))
 
 
 def nearest_minority_neighbours(minority: DataFrame, key: str, vec: str, k: int = 5, seed: int = 42,
                                 candidates: int = 16) -> DataFrame:
-    """Exact k nearest other rows (Euclidean) of every row of ``minority``.
-
-    Rows are projected on a unit direction ``p`` (the dominant coordinate
-    axis when one holds most of the variance, else a seeded random
-    direction).  A first pass
-    orders rows by ``p`` (range-partitioned) and, inside each partition,
-    measures each row against its ``candidates`` neighbours in that order:
-    the k-th smallest distance ``r`` bounds the true k-th neighbour distance.
-    A second pass joins every row with all rows whose projection lies within
-    ``r`` (|p(x) - p(y)| <= ||x - y||), bucketed on ``p`` in bands of the
-    median radius, and keeps the k closest.  Only pairs inside each row's
-    band are formed, never all pairs of the class.
+    """Exact k nearest other rows (Euclidean) of every row of ``minority``: ``key, neighbour, neighbour_vec, neighbour_no``.
+
+    Equal vectors are searched once, whatever their number.  Distinct vectors
+    are numbered in the order of a projection and cut into blocks of
+    ``BLOCK_ROWS``.  The neighbours of a vector within its bound have
+    projections within that bound too, so it meets only the blocks that its
+    band covers.  With more rows the bands get narrower, and the number of
+    pairs grows about as the number of rows.
     """
-    import numpy as np
-    import pandas as pd
-
     first = minority.select(vec).first()
     if first is None:
         return minority.sparkSession.createDataFrame([], f"{key} string, neighbour string, neighbour_vec array<double>, neighbour_no int")
-    dim = len(first[0])
-    u = _projection_direction(minority, vec, dim, seed)
-    proj = minority.withColumn(
-        "_p", F.aggregate(F.zip_with(F.col(vec), F.array(*[F.lit(x) for x in u]), lambda a, b: a * b),
-                          F.lit(0.0), lambda acc, x: acc + x)
-    )
-    # Partitions of the bounding pass hold many times the candidate window, so
-    # (almost) every row finds k candidates inside its own partition.
-    m = minority.count()
-    parts = max(1, min(int(minority.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                       m // (8 * candidates)))
-    ordered = proj.repartitionByRange(parts, "_p", key).sortWithinPartitions("_p", key)
-
-    def bound(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        X = np.array(pdf[vec].tolist(), dtype=float)
-        n = len(pdf)
-        cols = []
-        for o in range(1, candidates + 1):
-            if o >= n:
-                break
-            d = np.sqrt(((X[o:] - X[:-o]) ** 2).sum(axis=1))
-            ahead = np.concatenate([d, np.full(o, np.inf)])
-            behind = np.concatenate([np.full(o, np.inf), d])
-            cols += [ahead, behind]
-        if cols and len(cols) >= k:
-            D = np.stack(cols, axis=1)
-            r = np.partition(D, k - 1, axis=1)[:, k - 1]
-        else:
-            r = np.full(n, np.inf)
-        yield pd.DataFrame({key: pdf[key], "_r": r})
-
-    radii = ordered.mapInPandas(bound, f"{key} string, _r double")
-    with_r = proj.join(radii, key)
-    finite = with_r.filter(~F.isnan("_r") & (F.col("_r") < F.lit(float("inf"))))
-    width_row = finite.agg(F.percentile_approx("_r", 0.5).alias("w"), F.max("_r").alias("m")).first()
-    span = proj.agg((F.max("_p") - F.min("_p")).alias("s")).first()["s"] or 0.0
-    # Any positive band width keeps the search exact; flooring it at span / 4096
-    # bounds the buckets a single row can span.
-    width = max(float(width_row["w"] or 0.0) or float(width_row["m"] or 0.0), span / 4096.0) or 1.0
-    # Rows without k in-partition candidates (tiny partitions) search the whole
-    # projected range and accept any distance.
-    bounded = F.col("_r") < F.lit(float("inf"))
-    with_r = with_r.withColumn("_band", F.when(bounded, F.col("_r")).otherwise(F.lit(float(span))))
-    targets = with_r.select(
-        F.col(key).alias("_x"), F.col(vec).alias("_xv"), F.col("_p").alias("_xp"), F.col("_r"), F.col("_band"),
-        F.explode(F.sequence(F.floor((F.col("_p") - F.col("_band")) / width).cast("long"),
-                             F.floor((F.col("_p") + F.col("_band")) / width).cast("long"))).alias("_b"),
-    )
-    points = proj.select(F.col(key).alias("_y"), F.col(vec).alias("_yv"), F.col("_p").alias("_yp"),
-                         F.floor(F.col("_p") / width).cast("long").alias("_b"))
-    dist = F.sqrt(F.aggregate(F.zip_with("_xv", "_yv", lambda a, b: (a - b) * (a - b)), F.lit(0.0),
-                              lambda acc, x: acc + x))
-    pairs = targets.join(points, "_b").filter(
-        (F.col("_x") != F.col("_y")) & (F.abs(F.col("_xp") - F.col("_yp")) <= F.col("_band"))
+    direction = F.array(*[F.lit(float(x)) for x in _projection_direction(minority, vec, len(first[0]), seed)])
+    dot = F.aggregate(F.zip_with(vec, direction, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    # A few rows stand for all that have the same vector: enough for k neighbours besides any one of them.
+    copies = F.row_number().over(Window.partitionBy(vec).orderBy(key))
+    few = minority.select(key, vec).withColumn("_copy", copies).filter(F.col("_copy") <= k + 1)
+    points = few.groupBy(vec).agg(F.sort_array(F.collect_list(key)).alias("_keys")).withColumn("_id", F.col("_keys")[0]).withColumn("_p", dot)
+    bounded = written(_neighbour_bounds(points, vec, k, candidates), "bounded_points").withColumn("_r", F.when(F.size("_keys") > k, 0.0).otherwise(F.col("_r")))
     # The bound came from numpy and the distance from Spark: allow for rounding.
-    ).withColumn("_d", dist).filter(F.col("_d") <= F.col("_r") * F.lit(1 + 1e-9) + F.lit(1e-9))
-    w = Window.partitionBy("_x").orderBy("_d", "_y")
-    return pairs.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= k).select(
-        F.col("_x").alias(key), F.col("_y").alias("neighbour"), F.col("_yv").alias("neighbour_vec"),
-        (F.col("_n") - 1).cast("int").alias("neighbour_no"),
+    reach = F.col("_r") * (1 + 1e-9) + 1e-9 * (1 + F.abs("_p"))
+    marks = bounded.select("_id", F.explode(F.array(*[
+        F.struct(F.lit(side).alias("side"), (F.col("_p") + side * reach).alias("at"), F.lit(float(side == 0)).alias("points")) for side in (-1, 0, 1)
+    ])).alias("m")).select("_id", "m.*")
+    places = cumulative(marks, [], [F.col("at"), F.col("side")], ["points"]).groupBy("_id").agg(*[
+        F.max(F.when(F.col("side") == side, F.floor(F.col("cum_points") / BLOCK_ROWS))).alias(name) for side, name in ((-1, "_from"), (0, "_block"), (1, "_to"))
+    ])
+    placed = written(bounded.join(places, "_id"), "placed_points")
+    near = placed.select(F.col("_id").alias("_x"), F.col(vec).alias("_xv"), F.col("_p").alias("_xp"), reach.alias("_reach"), F.explode(F.sequence("_from", "_to")).alias("_block"))
+    others = placed.select("_block", F.col("_p").alias("_yp"), F.col(vec).alias("_yv"), F.col("_keys").alias("_ykeys"))
+    distance = F.sqrt(F.aggregate(F.zip_with("_xv", "_yv", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x))
+    pairs = near.join(others, "_block").filter(F.abs(F.col("_xp") - F.col("_yp")) <= F.col("_reach")).withColumn("_d", distance).filter(F.col("_d") <= F.col("_reach"))
+    closest = Window.partitionBy("_x").orderBy("_d", F.col("_ykeys")[0])
+    found = (
+        pairs.withColumn("_n", F.row_number().over(closest)).filter(F.col("_n") <= k + 1)
+        .groupBy("_x").agg(F.sort_array(F.collect_list(F.struct("_d", "_ykeys", "_yv"))).alias("_found"))
+        .select("_x", F.flatten(F.transform("_found", lambda f: F.transform(f["_ykeys"], lambda y: F.struct(y.alias("neighbour"), f["_yv"].alias("neighbour_vec"))))).alias("_near"))
     )
+    every = minority.select(key, vec).join(placed.select(vec, F.col("_id").alias("_x")), vec).select(key, "_x").join(written(found, "neighbours"), "_x")
+    own = F.slice(F.filter("_near", lambda y: y["neighbour"] != F.col(key)), 1, k)
+    return every.select(key, F.posexplode(own).alias("neighbour_no", "y")).select(key, "y.neighbour", "y.neighbour_vec", "neighbour_no")
 
 
 def smote(train: DataFrame, label: str, key: str, vec: str, k: int = 5, seed: int = 42) -> DataFrame:

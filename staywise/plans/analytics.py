@@ -16,9 +16,13 @@ from ..sources.export import open_export
 from ..sources.store import written
 
 
+def _visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.build_visitor_profiles(open_export(spark, data_dir).events)
+
+
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visitor profiles, written once: most reports read them more than once."""
-    return written(profiles.build_visitor_profiles(open_export(spark, data_dir).events), "profiles")
+    """Visitor profiles, written once for the reports that read them more than once."""
+    return written(_visitors(spark, data_dir), "profiles")
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +50,7 @@ def events_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visitors_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.visitors_by_country(_profiles(spark, data_dir))
+    return reports.visitors_by_country(_visitors(spark, data_dir))
 
 
 def top_country_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,19 +58,19 @@ def top_country_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_events_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.mean_events_by_country(_profiles(spark, data_dir))
+    return reports.mean_events_by_country(_visitors(spark, data_dir))
 
 
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_brands(_profiles(spark, data_dir))
+    return reports.top_brands(_visitors(spark, data_dir))
 
 
 def mean_events_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.mean_events_by_brand(_profiles(spark, data_dir))
+    return reports.mean_events_by_brand(_visitors(spark, data_dir))
 
 
 def buyer_days_to_last_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.buyer_days_to_last_event(_profiles(spark, data_dir))
+    return reports.buyer_days_to_last_event(_visitors(spark, data_dir))
 
 
 def nightly_price_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +102,7 @@ def metric_box_stats_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_quantiles(_profiles(spark, data_dir), "purchase")
+    return reports.approx_quantiles(_visitors(spark, data_dir), "purchase")
 
 
 def user_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
