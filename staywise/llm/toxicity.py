@@ -93,7 +93,7 @@ class Lexicon:
         self.readers = np.sort(word_hashes(pa.array(SECOND_PERSON))[0])
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """One row of ``FEATURES`` for each text; a text without letters has zeros but for its length and signs."""
+        """One line for each of ``FEATURES`` with a value for every text; without letters only signs count."""
         data, ends = _bytes_of(texts)
         plain, disguised = letters_only(data, ends)
         words, bounds = word_hashes(_texts_of(plain, ends))
