@@ -11,7 +11,7 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import bookings, events, profiles, reports, sessions
+from ..operators import bookings, events, outcomes, profiles, reports, sessions
 from ..sources.export import open_export
 from ..sources.store import written
 
@@ -130,3 +130,16 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that get to each step of the booking funnel."""
     ex = open_export(spark, data_dir)
     return sessions.session_funnel(ex.session_events, ex.funnel_steps)
+
+
+def no_availability_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed searches that led to a booking at the same hotel, at another one, or to none."""
+    ex = open_export(spark, data_dir)
+    facts = written(bookings.booking_facts(ex.events, ex.hotel_hosts), "facts")
+    return outcomes.search_outcomes(bookings.current_hotels(facts, ex.hotel_aliases))
+
+
+def room_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms that are seen but not booked, per hotel."""
+    ex = open_export(spark, data_dir)
+    return outcomes.room_conversion(ex.events, ex.hotel_hosts, ex.hotel_aliases)
