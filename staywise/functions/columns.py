@@ -74,6 +74,12 @@ def millis(micros: Column) -> Column:
     return F.floor(floor_to_millis(micros) / F.lit(1000)).cast("long")
 
 
+def utc_day(micros: Column) -> Column:
+    """UTC day of an epoch-microsecond value."""
+    day = F.lit(86_400_000_000)
+    return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))
+
+
 def compact_date(text: Column) -> Column:
     """``yyyyMMdd`` text as a date; unreadable text gives null."""
     return F.try_to_date(text, "yyyyMMdd")

@@ -213,3 +213,11 @@ def current_hotels(df: DataFrame, hotel_aliases: DataFrame) -> DataFrame:
 
     aliases = hotel_aliases.groupBy(plain("alias").alias("alias")).agg(F.min(plain("hotel_name")).alias("hotel_name"))
     return canonical_hotels(df.withColumn("hotel_name", plain("hotel_name")), aliases)
+
+
+def priced_stays(events: DataFrame, hotel_hosts: DataFrame, hotel_aliases: DataFrame) -> DataFrame:
+    """Priced purchases and refunds under current hotel names; rows that were exported twice count once."""
+    once = events.filter(F.col("event_name").isin("purchase", "refund")).distinct()
+    stays = [_item_booking(once, hotel_hosts, name, C.iso_date).filter("price IS NOT NULL") for name in ("purchase", "refund")]
+    return current_hotels(stays[0].unionByName(stays[1]), hotel_aliases).select(
+        USER, "event_name", "hotel_name", "check_in", "check_out", "total_nights", "price", "event_timestamp")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import schemas
 from .bookings import canonical_hotels
-from .events import USER
+from .events import USER, identified, with_row_fields
+from .profiles import profile_aggregates
 
 CONVERSION_COLUMNS = [
     USER, "country", "device_category", "brand", "no_availability", "refund", "num_views",
@@ -68,3 +73,26 @@ def cart_completion_dataset(
     ).select(USER, "row.*")
     profile = users.select(USER, "country", "brand", "num_views", "num_events", "num_engagement", "num_scrolls")
     return first.join(profile, USER, "left").select(*CART_COMPLETION_COLUMNS)
+
+
+def visitor_snapshots(events: DataFrame, days: Sequence[dt.date], horizon: int = 30) -> DataFrame:
+    """Every visitor's profile as known at the start of each of ``days`` (UTC), and what the visitor did next.
+
+    ``converts_in_<horizon>_days`` is 1 if the visitor buys or carts within
+    ``horizon`` days from then on.  Rows are parsed once and combined within map
+    tasks, so what is shuffled is one partial profile per visitor and snapshot.
+    """
+    micros = F.array(*[F.lit(int(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000) for d in days])
+    at, length = F.col("event_timestamp"), horizon * 86_400_000_000
+    rows = with_row_fields(identified(events)).select(
+        USER, "event_name", "event_date", "event_timestamp", "seconds_since_first_touch", "city", "country", "device_category", "brand",
+        F.explode(F.filter(micros, lambda start: start > at)).alias("snapshot"),
+    )
+    profiles = rows.groupBy("snapshot", USER).agg(*profile_aggregates())
+    wanted = identified(events).filter(F.col("event_name").isin("purchase", "add_to_cart"))
+    soon = F.filter(micros, lambda start: (start <= at) & (at < start + length))
+    converts = wanted.select(USER, F.explode(soon).alias("snapshot")).distinct().withColumn("converts", F.lit(1))
+    return profiles.join(converts, ["snapshot", USER], "left").select(
+        F.timestamp_micros("snapshot").cast("date").alias("snapshot_date"), *schemas.USER_COLUMNS,
+        F.coalesce("converts", F.lit(0)).alias(f"converts_in_{horizon}_days"),
+    )

@@ -314,3 +314,21 @@ def table_profile(df: DataFrame) -> DataFrame:
         "position", "column_name", "data_type", F.col("_total").alias("total_rows"),
         F.col("non_null").cast("long").alias("non_null"),
     )
+
+
+def spread_over_months(stays: DataFrame) -> DataFrame:
+    """Nights, revenue and refunds of ``stays`` per hotel and month of stay; each price is spread evenly over its nights.
+
+    Every stay must have a hotel and a night.  It becomes one row per month, not per night.
+    """
+    last_night = F.date_sub("check_out", 1)
+    months = F.sequence(F.trunc("check_in", "MM"), F.trunc(last_night, "MM"), F.expr("INTERVAL 1 MONTH"))
+    parts = stays.withColumn("month", F.explode(months))
+    nights = F.datediff(F.least("check_out", F.add_months("month", 1)), F.greatest("check_in", "month")).cast("long")
+    parts = parts.withColumn("nights", nights).withColumn("share", F.col("price") * F.col("nights") / F.col("total_nights"))
+
+    def total(name: str, column: str):
+        return F.sum(F.when(F.col("event_name") == name, F.col(column)).otherwise(0))
+
+    return parts.groupBy("hotel_name", "month").agg(
+        total("purchase", "nights").alias("nights"), total("purchase", "share").alias("revenue"), total("refund", "share").alias("refunded"))

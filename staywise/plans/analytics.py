@@ -11,9 +11,9 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import bookings, events, outcomes, profiles, reports, sessions
+from ..operators import attribution, bookings, events, outcomes, profiles, reports, sessions
 from ..sources.export import open_export
-from ..sources.store import written
+from ..sources.store import SnapshotStore, scratch_store, written
 
 
 def _visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +143,25 @@ def room_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rooms that are seen but not booked, per hotel."""
     ex = open_export(spark, data_dir)
     return outcomes.room_conversion(ex.events, ex.hotel_hosts, ex.hotel_aliases)
+
+
+def attribute_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings and revenue per marketing source that last brought the visitor."""
+    return attribution.attribute_bookings(open_export(spark, data_dir).session_events)
+
+
+def revenue_by_stay_month(spark: SparkSession, data_dir: str, store_dir: Optional[str] = None) -> DataFrame:
+    """Revenue and refunds per hotel in the months in which guests stay.
+
+    Purchases and refunds without a hotel, a date or a night belong to no month.
+    They are published as table ``set_apart`` beside the report.
+    """
+    ex = open_export(spark, data_dir)
+    stays = written(bookings.priced_stays(ex.events, ex.hotel_hosts, ex.hotel_aliases), "stays")
+    usable = F.coalesce(F.col("hotel_name").isNotNull() & (F.col("total_nights") > 0), F.lit(False))
+    store = SnapshotStore(spark, store_dir) if store_dir else scratch_store(spark, "revenue")
+    snapshot = store.begin("revenue_by_stay_month")
+    snapshot.write("set_apart", stays.filter(~usable))
+    report = snapshot.write("revenue", reports.spread_over_months(stays.filter(usable)))
+    snapshot.commit()
+    return report

@@ -2,20 +2,23 @@
 
 Each job takes a Spark session and a folder holding the export tables
 (``web_events.parquet``, ``hotel_hosts.parquet``, ...) and returns a lazy
-DataFrame; only ``ingest_events`` writes, into the shared checkpoint folder.
+DataFrame; ``ingest_events``, ``compact_events`` and ``build_sessions`` also write
+tables, into the shared checkpoint folder unless they are given another.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import bookings, events, profiles
+from ..operators import bookings, events, profiles, sessions
+from ..sources import archive
 from ..sources.export import open_export
-from ..sources.store import scratch_store
+from ..sources.store import SnapshotStore, scratch_store, written
 
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +104,14 @@ def events_on_day(spark: SparkSession, data_dir: str, day: dt.date = dt.date(202
 
 def touched_users(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
     return events.touched_users(open_export(spark, data_dir).events, run_date)
+
+
+def build_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of visits, written and read back."""
+    return written(sessions.build_sessions(open_export(spark, data_dir).session_events), "sessions")
+
+
+def compact_events(spark: SparkSession, data_dir: str, store_dir: Optional[str] = None) -> DataFrame:
+    """Publish the raw events without repeats, split by day; a rerun with the same ``store_dir`` replaces them."""
+    store = SnapshotStore(spark, store_dir) if store_dir else scratch_store(spark, "event_days")
+    return archive.write_days(open_export(spark, data_dir).events, store)

@@ -10,8 +10,10 @@ produces it, training it first when the workspace has none.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
+from collections.abc import Sequence
 from typing import Callable, Optional
 
 from pyspark.ml import PipelineModel
@@ -373,6 +375,12 @@ def cart_completion_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cart_table(spark, data_dir)
 
 
+def forecast_dataset(spark: SparkSession, data_dir: str,
+                     snapshots: Sequence[dt.date] = tuple(dt.date(2025, month, 1) for month in range(2, 13))) -> DataFrame:
+    """Visitors as known at each snapshot, labelled by whether they buy or cart in the 30 days after it."""
+    return datasets.visitor_snapshots(open_export(spark, data_dir).events, snapshots)
+
+
 def conversion_features(spark: SparkSession, data_dir: str, drop_first: bool = False, scale: bool = True) -> DataFrame:
     table = written(_conversion_table(spark, data_dir), "conversion")
     enc = FE.fit_encoding(table, FE.FeatureSpec(drop_first=drop_first, scale=scale))

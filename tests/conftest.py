@@ -17,7 +17,7 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ("web_events", "hotel_hosts", "hotel_aliases", "funnel_steps")
+TABLES = ("web_events", "session_events", "hotel_hosts", "hotel_aliases", "funnel_steps")
 
 
 def data_root() -> str:
