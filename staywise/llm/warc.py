@@ -12,6 +12,7 @@ largest page id; the other pages get a revisit record that refers to it.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import os
 import struct
@@ -31,6 +32,7 @@ SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 EMPTY_FRAME = "P*M\x18\0\0\0\0"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE = "urn:page:"
+DATE = "%Y-%m-%dT%H:%M:%SZ"
 ARCHIVE_BYTES = 16_000_000
 DICTIONARY_BYTES = 32_000
 
@@ -39,12 +41,13 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str, payload: bytes, refers_to) -> bytes:
+def record(page_id: int | None, url: str, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record; a revisit has no block but keeps the payload's digest and length."""
     revisit = refers_to is not None
     head = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<{PAGE}{page_id}>",
+        "WARC-Record-ID": f"<{PAGE}{'' if page_id is None else page_id}>",
+        "WARC-Date": date,
         "WARC-Target-URI": (url or "").replace("\r", "%0D").replace("\n", "%0A"),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "X-Payload-Length": len(payload),
@@ -104,6 +107,7 @@ def parse(data: bytes) -> tuple[dict[str, str], bytes]:
     size = int(fields.get("Content-Length", -1))
     if not version.startswith("WARC/1.") or not split or rest[size:] != b"\r\n\r\n":
         raise ValueError("a record's version or length is wrong")
+    dt.datetime.strptime(fields.get("WARC-Date", ""), DATE)  # a ValueError where it is missing or malformed
     block = rest[:size]
     if fields["WARC-Type"] == "response" and f"sha1:{payload_digest(block)}" != fields["WARC-Payload-Digest"]:
         raise ValueError("a record's payload does not match its digest")
@@ -114,21 +118,23 @@ def write_archives(pages: DataFrame, path: str, min_shared_bytes: int = 0) -> No
     """Archive ``page_id, url, html`` of every page under ``path``; a null html has an empty payload.
 
     Payloads of at least ``min_shared_bytes`` that are equal are stored once.
+    Pages without an id are archived too, but no other page refers to them.
     """
+    date = dt.datetime.now(dt.timezone.utc).strftime(DATE)
     html = F.coalesce("html", F.lit(""))
     slim = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
     large = slim.filter(F.octet_length("html") >= min_shared_bytes)
     groups = large.groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     shared = staged(groups.select("digest", "first"), "shared_payloads")
     joined = slim.join(shared, "digest", "left").select(
-        "page_id", "url", "html", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to")
+        "page_id", "url", "html", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")).alias("refers_to")
     )
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for page_id, url, text, refers_to in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                held.append(record(page_id, url, text.encode(), refers_to))
+                held.append(record(page_id, url, text.encode(), refers_to, date))
                 size += len(held[-1])
                 if size >= ARCHIVE_BYTES:
                     yield pa.RecordBatch.from_arrays([pa.array([pack(held)], pa.binary())], ["value"])
@@ -155,7 +161,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     other = fields.get("WARC-Refers-To", "").removeprefix(f"<{PAGE}").rstrip(">")
                     length = int(fields["X-Payload-Length"])
                     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-                    rows.append((int(number), fields["WARC-Target-URI"], length, digest, fields["WARC-Type"], int(other) if other else None, block))
+                    rows.append((int(number) if number else None, fields["WARC-Target-URI"], length, digest, fields["WARC-Type"], int(other) if other else None, block))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
