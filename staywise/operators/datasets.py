@@ -96,3 +96,28 @@ def visitor_snapshots(events: DataFrame, days: Sequence[dt.date], horizon: int =
         F.timestamp_micros("snapshot").cast("date").alias("snapshot_date"), *schemas.USER_COLUMNS,
         F.coalesce("converts", F.lit(0)).alias(f"converts_in_{horizon}_days"),
     )
+
+
+#: Numeric features of a snapshot; counters and times are on a log scale, as a few visitors have very many events.
+SNAPSHOT_NUMERIC = ("purchase", "no_availability", "refund", "add_to_cart", "num_views", "num_events", "num_engagement", "num_scrolls",
+                    "seconds_since_first_touch", "days_since_first_event", "days_since_last_event")
+
+
+def snapshot_features(snapshots: DataFrame) -> DataFrame:
+    """Snapshots with dates as days before the snapshot, and numbers as signed logarithms."""
+    days = {f"days_since_{which}_event": F.coalesce(F.datediff("snapshot_date", f"{which}_event_date"), F.lit(0)) for which in ("first", "last")}
+    numbers = {c: F.signum(x) * F.log1p(F.abs(x)) for c, x in [(c, F.col(c).cast("double")) for c in SNAPSHOT_NUMERIC[4:]]}
+    return snapshots.withColumns(days).withColumns(numbers)
+
+
+def open_carts(carts: DataFrame, events: DataFrame, run_date: dt.date) -> DataFrame:
+    """Each visitor's latest cart for a stay from ``run_date`` on, unless the visitor bought anything since.
+
+    A purchase after the latest such cart also closes the earlier ones, so one row
+    per visitor decides, however many carts they filled.
+    """
+    others = [c for c in carts.columns if c not in (USER, "event_timestamp")]
+    latest = carts.groupBy(USER).agg(F.max(F.when(F.col("check_in") >= F.lit(run_date), F.struct("event_timestamp", *others))).alias("cart"))
+    bought = identified(events).filter(F.col("event_name") == "purchase").groupBy(USER).agg(F.max("event_timestamp").alias("last_purchase"))
+    still_open = F.col("cart").isNotNull() & (F.col("last_purchase").isNull() | (F.col("last_purchase") < F.col("cart.event_timestamp")))
+    return latest.join(bought, USER, "left").filter(still_open).select(USER, "cart.*")

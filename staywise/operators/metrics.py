@@ -161,6 +161,30 @@ def average_precision(scored: DataFrame) -> DataFrame:
     return s.select(ap.alias("average_precision"))
 
 
+def quality_by(scored: DataFrame, group: str) -> DataFrame:
+    """Size, mean probability, ROC area, average precision and Brier score of the scored rows of each ``group``.
+
+    Both ranking measures are null for a group with one class only.  All come
+    from counts per distinct score, so no group is held in one task.
+    """
+    per_score = scored.groupBy(group, "probability").agg(
+        F.count_if(F.col("label") == 1).cast("double").alias("pos"), F.count_if(F.col("label") == 0).cast("double").alias("neg"))
+    running = cumulative(per_score, [group], [F.col("probability")], ["pos", "neg"], descending=True)
+    p, pos, neg, above = (F.col(c) for c in ("probability", "pos", "neg", "cum_pos"))
+    sums = running.groupBy(group).agg(
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum(p * (pos + neg)).alias("expected"),
+        F.sum(neg * (2 * above - pos)).alias("area"), F.sum(pos * above / (above + F.col("cum_neg"))).alias("precision"),
+        F.sum(pos * (1 - p) ** 2 + neg * p ** 2).alias("squares"),
+    )
+    P, N = F.col("P"), F.col("N")
+    both = (P > 0) & (N > 0)
+    return sums.select(
+        group, (P + N).cast("long").alias("rows"), P.cast("long").alias("positives"), (F.col("expected") / (P + N)).alias("mean_probability"),
+        F.when(both, F.col("area") / (2 * P * N)).alias("roc_auc"), F.when(both, F.col("precision") / P).alias("average_precision"),
+        (F.col("squares") / (P + N)).alias("brier"),
+    )
+
+
 def hold_out_metrics(scored: DataFrame) -> dict:
     """Accuracy, precision, recall, F1 (positive class), ROC AUC and average precision."""
     rep = {r["row_label"]: r for r in classification_report(scored).collect()}

@@ -194,12 +194,17 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metrics(spark, snap.read("scored"))
 
 
+def fit_conversion(train: DataFrame) -> models.FittedModel:
+    """Boosted trees on drop-first, unscaled features of ``train``, whose buyers are oversampled to parity."""
+    enc = FE.fit_encoding(train, FE.FeatureSpec(drop_first=True, scale=False))
+    grown = models.to_vector(written(_oversampled(train, enc), "oversampled"))
+    return models.fit_on_vectors(grown, enc, models.boosted(LABEL))
+
+
 def train_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model: drop-first encoding, unscaled numbers, oversampled rows, boosted trees."""
     train, test = _parts(_split(spark, data_dir, 0.3))
-    enc = FE.fit_encoding(train, FE.FeatureSpec(drop_first=True, scale=False))
-    grown = models.to_vector(_materialised(spark, data_dir, "oversampled_0.3", _oversampled(train, enc)))
-    fm = models.fit_on_vectors(grown, enc, models.boosted(LABEL))
+    fm = fit_conversion(train)
     test_rows = test.select(USER, *[c for c in test.columns if c != USER])
     snap = _publish(spark, data_dir, "train_conversion_model", fm, {
         "scored": models.scored_rows(fm.transform(test), LABEL),
@@ -221,6 +226,14 @@ def _cart_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.cart_completion_dataset(purchases, carts, users, ex.hotel_aliases)
 
 
+def fit_cart_completion(train: DataFrame) -> models.FittedModel:
+    """Boosted trees for the chance that a cart is bought, with weight 10 for bought ones."""
+    spec = FE.FeatureSpec(categorical=CART_TEXT, numeric=CART_NUMERIC, drop_first=True, scale=False,
+                          missing_indicators=True)
+    weights = sampling.class_weights(train, "purchase", positive_weight=10)
+    return models.fit_with_encoding(train, spec, models.boosted("purchase", "weight"), "purchase", weights)
+
+
 def train_cart_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = workspace(spark, data_dir)
     snap = ws.latest(at_label="cart_split")
@@ -230,10 +243,7 @@ def train_cart_completion_model(spark: SparkSession, data_dir: str) -> DataFrame
         snap.write("rows", sampling.stratified_split(table, "purchase", USER, 0.3, models.SEED))
         snap.commit()
     train, test = _parts(snap.read("rows"))
-    spec = FE.FeatureSpec(categorical=CART_TEXT, numeric=CART_NUMERIC, drop_first=True, scale=False,
-                          missing_indicators=True)
-    weights = sampling.class_weights(train, "purchase", positive_weight=10)
-    fm = models.fit_with_encoding(train, spec, models.boosted("purchase", "weight"), "purchase", weights)
+    fm = fit_cart_completion(train)
     scored = models.scored_rows(fm.transform(test), "purchase")
     out = _publish(spark, data_dir, "train_cart_completion_model", fm, {"scored": scored})
     s = out.read("scored")
@@ -265,20 +275,29 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 # ------------------------------------------------------------------ artifacts in use
 
+def save_model(spark: SparkSession, model_dir: str, name: str, model: PipelineModel) -> PipelineModel:
+    """Publish ``model`` as the newest one called ``name`` under ``model_dir``."""
+    snap = SnapshotStore(spark, model_dir, f"{name}_model").begin(name)
+    model.save(snap.table_path("model"))
+    snap.tables = ("model",)
+    snap.commit()
+    return model
+
+
+def saved_model(spark: SparkSession, model_dir: str, name: str) -> Optional[PipelineModel]:
+    """The newest model called ``name`` under ``model_dir``, or None if it holds none."""
+    snap = SnapshotStore(spark, model_dir, f"{name}_model").latest(at_label=name)
+    return snap and PipelineModel.load(snap.table_path("model"))
+
+
 def conversion_model(spark: SparkSession, data_dir: str, model_dir: Optional[str] = None) -> PipelineModel:
     """The model saved under ``model_dir``, trained and saved there when it holds none.
 
     Without a location it is the model of this application.
     """
     if model_dir is not None:
-        saved = SnapshotStore(spark, model_dir, "conversion_model")
-        snap = saved.latest()
-        if snap is None:
-            snap = saved.begin("conversion")
-            conversion_model(spark, data_dir).save(snap.table_path("model"))
-            snap.tables = ("model",)
-            snap.commit()
-        return PipelineModel.load(snap.table_path("model"))
+        saved = saved_model(spark, model_dir, LABEL)
+        return saved or save_model(spark, model_dir, LABEL, conversion_model(spark, data_dir))
     snap = artifact(spark, data_dir, "train_conversion_model", train_conversion_model)
     return PipelineModel.load(snap.table_path("model"))
 
