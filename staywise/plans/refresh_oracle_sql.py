@@ -77,3 +77,24 @@ _BACKFILL_SOURCE = f"""(
   WHERE e.event_timestamp < cut.t)"""
 
 DAILY_BACKFILL_SQL = profiles_sql(True, _BACKFILL_SOURCE)
+
+# 180 days before 2026-01-01, 00:00 UTC.
+_EXPIRY_LIMIT = "epoch_us(TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 180 DAY)"
+_EXPIRED = f"(SELECT user_pseudo_id FROM web_events WHERE user_pseudo_id IS NOT NULL GROUP BY 1 HAVING max(event_timestamp) < {_EXPIRY_LIMIT})"
+KEPT_EVENTS_SQL = f"""
+SELECT * FROM web_events
+WHERE CASE WHEN user_pseudo_id IS NULL THEN event_timestamp >= {_EXPIRY_LIMIT} ELSE user_pseudo_id NOT IN {_EXPIRED} END
+"""
+
+
+def _sizes(name: str, before: str, kept: str) -> str:
+    return f"""
+SELECT '{name}' AS table_name, b.n AS rows_before, b.n - k.n AS rows_removed, k.n AS rows_kept
+FROM (SELECT count(*) AS n FROM {before}) b, (SELECT count(*) AS n FROM {kept}) k"""
+
+
+_BUILDERS = {"users": lambda source: profiles_sql(True, source), "purchases": purchases_sql, "no_availability": no_availability_sql, "cart_adds": cart_adds_sql}
+EXPIRE_VISITORS_SQL = " UNION ALL ".join(
+    [_sizes("events", "web_events", f"({KEPT_EVENTS_SQL})")]
+    + [_sizes(name, f"({build('web_events')})", f"({build(f'({KEPT_EVENTS_SQL})')})") for name, build in _BUILDERS.items()]
+)

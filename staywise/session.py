@@ -3,7 +3,7 @@
 ``configure`` applies the settings a production session should carry: UTC
 session time zone (event times are epoch microseconds in UTC), adaptive
 query execution with skew-join splitting (one visitor can own a large share
-of all rows), and coalescing of small shuffle partitions.  It never
+of all rows), coalescing of small shuffle partitions, and stream state on disk.  It never
 overrides a checkpoint folder the cluster already names.
 """
 
@@ -19,6 +19,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streamed profiles keep a row per visitor, which may not fit in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

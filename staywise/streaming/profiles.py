@@ -12,7 +12,7 @@ skipped, so restarts neither lose nor double-count rows.
 
 The stored table is read by merging the change sets: for every visitor the
 row of the newest batch wins (merge on read, so an upsert costs only the
-changed rows).  ``compact`` folds the change sets into a new base.
+changed rows).
 """
 
 from __future__ import annotations
@@ -55,50 +55,16 @@ def upsert_batch(store: SnapshotStore, changed: DataFrame, batch_id: int) -> Non
     snap.commit()
 
 
-def _committed(store: SnapshotStore) -> list:
-    """(kind, batch id, path) of committed change sets and compactions."""
-    out = []
-    for r in store.manifests().select("label", "path").distinct().collect():
-        kind, _, number = r["label"].partition("-")
-        if kind in ("batch", "compact") and number.isdigit():
-            out.append((kind, int(number), r["path"]))
-    return out
-
-
 def current_users(store: SnapshotStore) -> DataFrame:
-    """The user table: for each visitor the row from the newest committed change set.
-
-    Reading starts from the newest compaction, if any, and merges only the
-    change sets committed after it.
-    """
-    spark = store.spark
-    sets = _committed(store)
-    bases = [x for x in sets if x[0] == "compact"]
-    since = max((b[1] for b in bases), default=-1)
-    paths = [p for kind, n, p in sets if (kind == "batch" and n > since)]
-    if bases:
-        paths.append(max(bases, key=lambda b: b[1])[2])
+    """The user table: for each visitor the row from the newest committed change set."""
+    paths = [r["path"] for r in store.manifests().select("path").distinct().collect()]
     if not paths:
-        return spark.createDataFrame([], schemas.USERS)
-    changes = spark.read.parquet(*[f"{p}/changes" for p in paths])
+        return store.spark.createDataFrame([], schemas.USERS)
+    changes = store.spark.read.parquet(*[f"{path}/changes" for path in paths])
     latest = changes.groupBy(USER).agg(F.max_by(F.struct(*schemas.USER_COLUMNS), F.col(BATCH)).alias("r"))
     return latest.select("r.*").select(*schemas.USER_COLUMNS)
 
 
-def compact(store: SnapshotStore) -> None:
-    """Fold all committed change sets into one base, so later reads merge less."""
-    sets = _committed(store)
-    if not sets:
-        return
-    newest = max(n for _, n, _ in sets)
-    label = f"compact-{newest:012d}"
-    if store.latest(at_label=label) is not None:
-        return
-    snap = store.begin(label)
-    snap.write("changes", current_users(store).withColumn(BATCH, F.lit(newest).cast("long")))
-    snap.commit()
-
-
 def start(
     events: DataFrame,
     store: SnapshotStore,

@@ -204,14 +204,13 @@ def test_two_blobs_segment(spark):
     assert got["v0"] != got["v399"]
 
 
-def test_compaction_keeps_the_table(spark, odd_folder):
+def test_later_batches_replace_the_rows_of_earlier_ones(spark, odd_folder):
     events = open_export(spark, odd_folder).events
-    store = scratch_store(spark, "test_compact")
+    store = scratch_store(spark, "test_batches")
+    stream_profiles.upsert_batch(store, stream_profiles.profile_stream(events.filter(F.col("event_timestamp") % 2 == 0)), 0)
     changed = stream_profiles.profile_stream(events)
-    stream_profiles.upsert_batch(store, changed.filter(F.col("user_pseudo_id") < "5"), 0)
     stream_profiles.upsert_batch(store, changed, 1)
-    before = _bag(stream_profiles.current_users(store), schemas.USER_COLUMNS)
-    stream_profiles.compact(store)
-    assert _bag(stream_profiles.current_users(store), schemas.USER_COLUMNS) == before
+    whole = _bag(changed.filter("key_events > 0"), schemas.USER_COLUMNS)
+    assert _bag(stream_profiles.current_users(store), schemas.USER_COLUMNS) == whole
     stream_profiles.upsert_batch(store, changed.filter(F.col("user_pseudo_id") < "3"), 2)
-    assert _bag(stream_profiles.current_users(store), schemas.USER_COLUMNS) == before
+    assert _bag(stream_profiles.current_users(store), schemas.USER_COLUMNS) == whole
