@@ -18,3 +18,7 @@ def test_blocks_of_equal_bands_give_the_nearest_rows(spark):
     distances = np.sqrt(((x[:, None] - x) ** 2).sum(2))
     for i in range(60):
         assert {r["_id"] for r in sorted((r for r in near if r["_x"] == f"{i:02}"), key=lambda r: r["_d"])[:3]} == {f"{j:02}" for j in np.argsort(distances[i])[:3]}
+
+
+def test_training_rows_are_spread_over_idle_cores():
+    assert [models.training_partitions(n, 12) for n in (0, 900, 84_000, 1_000_000, 30_000_000)] == [1, 1, 9, 12, 120]
