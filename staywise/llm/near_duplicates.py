@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.llm.shingles import WORDS_PER_SHINGLE, mixed, row_blocks, shingle_hashes, small_batches, word_hashes
@@ -31,8 +31,8 @@ from staywise.llm.tables import read_table, release_shuffles, staged, with_tempo
 BANDS, ROWS = 12, 3
 #: Comparisons with a leader: by one band, then by two, then by three together.
 LEVELS = 3
-#: Documents on one side of a block of comparisons.
-BLOCK = 128
+#: About the most documents, and words of theirs, on one side of a block of comparisons.
+BLOCK, BLOCK_WORDS = 1024, 150_000
 #: Words in at least this share of all documents have a weight of their own; rarer ones all weigh the most.
 COMMON = 0.001
 TABLE_BITS = 14
@@ -136,7 +136,7 @@ def _known(words: np.ndarray) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, weights) -> DataFrame:
-    """``doc_id``, a hash of the sequence of words (null without any) and the bands of each row."""
+    """``doc_id``, a hash of the sequence of words (null without any), their number and the bands of each row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -155,12 +155,12 @@ def _signatures(docs: DataFrame, weights) -> DataFrame:
                     content[row + i] = f"{a:016x}{b:016x}"
                     bands[row + i] = band
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(content, pa.string()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "content", "bands"],
+                [batch.column("doc_id"), pa.array(content, pa.string()), pa.array(np.diff(bounds), pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "content", "n_words", "bands"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, content string, bands array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, content string, n_words bigint, bands array<bigint>")
 
 
 def _similar(pairs: DataFrame, weights, threshold: float) -> DataFrame:
@@ -208,7 +208,8 @@ def _joined_classes(banded: DataFrame, classes: DataFrame, texts: DataFrame, wei
     """Pairs of classes (``member, leader``) with similar documents in a common band; None if no band has two classes.
 
     In each band, documents outside its largest class are compared with all
-    that are not of their own class.
+    that are not of their own class.  Short documents share larger blocks, as
+    each is sent to all blocks of its row or column.
     """
 
     def compare(cell: pa.Table) -> pa.Table:
@@ -232,20 +233,24 @@ def _joined_classes(banded: DataFrame, classes: DataFrame, texts: DataFrame, wei
     sizes = classes.groupBy("class_id").agg(F.count("*").alias("size"))
     of_class = classes.join(sizes, "class_id")
     known = staged(
-        banded.join(of_class, "member", "left").select(*group, "member", F.coalesce("class_id", "member").alias("class_id"), F.coalesce("size", F.lit(1)).alias("size")),
+        banded.join(of_class, "member", "left").select(*group, "member", "n_words", F.coalesce("class_id", "member").alias("class_id"), F.coalesce("size", F.lit(1)).alias("size")),
         "band_members",
     )
     crowds = known.groupBy(*group).agg(
-        F.count("*").alias("n"), F.max(F.struct("size", "class_id")).alias("largest"), F.min("class_id").alias("least"), F.max("class_id").alias("most"),
+        F.count("*").alias("n"), F.sum("n_words").alias("words"), F.max(F.struct("size", "class_id")).alias("largest"), F.min("class_id").alias("least"), F.max("class_id").alias("most"),
         F.bit_xor(F.xxhash64("member")).alias("members"),
     )
     # The leader has met everyone, so two are done; bands with the same members need one look.
-    crowds = staged(crowds.filter("n > 2 and least < most").dropDuplicates(["n", "members"]).select(*group, "n", F.col("largest.class_id").alias("main")), "crowds")
+    crowds = staged(crowds.filter("n > 2 and least < most").dropDuplicates(["n", "members"]).select(*group, "n", "words", F.col("largest.class_id").alias("main")), "crowds")
     if crowds.isEmpty():
         return None
-    mixed_bands = staged(known.join(crowds, group).select(*group, "member", "class_id", "n", (F.col("class_id") != F.col("main")).alias("outside")), "mixed_bands")
-    outside = staged(mixed_bands.filter("outside").groupBy(*group).agg(F.count("*").alias("n_outside")), "outside")
-    blocks = mixed_bands.join(outside, group).withColumns({"down": F.ceil(F.col("n_outside") / BLOCK), "across": F.ceil(F.col("n") / BLOCK)})
+    mixed_bands = staged(known.join(crowds, group).select(*group, "member", "class_id", "n_words", "n", "words", (F.col("class_id") != F.col("main")).alias("outside")), "mixed_bands")
+    outside = staged(mixed_bands.filter("outside").groupBy(*group).agg(F.count("*").alias("n_outside"), F.sum("n_words").alias("words_outside")), "outside")
+
+    def sides(n: str, words: str) -> Column:
+        return F.ceil(F.greatest(F.col(n) / BLOCK, F.col(words) / BLOCK_WORDS))
+
+    blocks = mixed_bands.join(outside, group).withColumns({"down": sides("n_outside", "words_outside"), "across": sides("n", "words")})
     down, across = (F.pmod(F.xxhash64("member"), F.col(side)) for side in ("down", "across"))
     every = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("down") - 1), lambda i: F.struct(i.alias("i"), across.alias("j"), (F.col("outside") & (F.col("across") * F.col("down") == 1)).alias("examined")))
     only = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("across") - 1), lambda j: F.struct(down.alias("i"), j.alias("j"), F.lit(True).alias("examined")))
@@ -272,12 +277,12 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     weights = spark.sparkContext.broadcast(word_weights(docs))
     signed = staged(_signatures(docs, weights), "signatures")
     usable = signed.filter(F.col("content").isNotNull() & F.col("doc_id").isNotNull())
-    texts = staged(usable.groupBy("content").agg(F.min("doc_id").alias("member"), F.first("bands").alias("bands")), "distinct_texts")
-    waiting = texts.select("member", "bands", F.posexplode("bands").alias("band", "key1"))
+    texts = staged(usable.groupBy("content").agg(F.min("doc_id").alias("member"), F.first("n_words").alias("n_words"), F.first("bands").alias("bands")), "distinct_texts")
+    waiting = texts.select("member", "n_words", "bands", F.posexplode("bands").alias("band", "key1"))
     for level in range(2, LEVELS + 1):
         waiting = waiting.withColumn(f"key{level}", F.xxhash64(f"key{level - 1}", F.get("bands", (F.col("band") + level - 1) % BANDS)))
-    waiting, compared, links = waiting.drop("bands"), None, []
-    banded = waiting.select("member", "band", "key1")
+    banded = waiting.select("member", "n_words", "band", "key1")
+    waiting, compared, links = waiting.drop("bands", "n_words"), None, []
     for level in range(1, LEVELS + 1):
         group = ["band", f"key{level}"]
         leaders = waiting.groupBy(*group).agg(F.min("member").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")

@@ -24,3 +24,15 @@ def test_copies_meet_their_original_although_they_are_unlike_each_other(spark):
 def test_crowded_bands_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     test_copies_meet_their_original_although_they_are_unlike_each_other(spark)
+
+
+def test_short_documents_are_sent_to_few_blocks(spark, monkeypatch):
+    # Made-up documents in one band, each a class of its own: with blocks of a fixed small size every one is sent to six of them.
+    docs = spark.range(700).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(1, 12), i -> concat('w', id, 'x', i))) as text")
+    banded = docs.selectExpr("doc_id as member", "12L as n_words", "0 as band", "1L as key1")
+    alone = spark.createDataFrame([], "member bigint, class_id bigint")
+    weights = spark.sparkContext.broadcast(near_duplicates.word_weights(docs))
+    sent, staged = [], near_duplicates.staged
+    monkeypatch.setattr(near_duplicates, "staged", lambda df, name: sent.append((name, staged(df, name))) or sent[-1][1])
+    assert near_duplicates._joined_classes(banded, alone, docs, weights, 0.8).isEmpty()
+    assert dict(sent)["blocks"].count() == 700
