@@ -28,6 +28,8 @@ from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .ordering import _partitions
+
 CATEGORICAL = ("country", "device_category", "brand")
 NUMERIC = (
     "no_availability", "refund", "num_views", "num_events", "num_engagement", "num_scrolls",
@@ -145,18 +147,16 @@ def polynomial_long_form(enc: Encoding, df: DataFrame, key: str) -> DataFrame:
     Terms are every feature ``a``, every square ``a^2`` and every product
     ``a*b`` with ``a`` before ``b`` in ascending name order; no constant.
     """
-    values = enc.transform_array(df, [key], "_v")
-    named = F.array_sort(F.arrays_zip(text_array(enc.names()).alias("term"), F.col("_v").alias("value")))
-    each = values.select(key, named.alias("_all")).select(key, "_all", F.posexplode("_all").alias("_at", "_a"))
-
-    def term(name: Column, value: Column) -> Column:
-        return F.struct(name.alias("term"), value.alias("value"))
-
-    name, value = F.col("_a.term"), F.col("_a.value")
-    later = F.slice("_all", F.col("_at") + 2, F.size("_all"))
-    products = F.transform(later, lambda b: term(F.concat(name, F.lit("*"), b["term"]), value * b["value"]))
-    terms = F.concat(F.array(term(name, value), term(F.concat(name, F.lit("^2")), value * value)), products)
-    return each.select(key, F.explode(terms).alias("p")).select(key, "p.term", "p.value")
+    names = enc.names()
+    order = sorted(range(len(names)), key=names.__getitem__)
+    one = len(names)
+    terms = [(names[a], a, one) for a in order] + [(f"{names[a]}^2", a, a) for a in order]
+    terms += [(f"{names[a]}*{names[b]}", a, b) for at, a in enumerate(order) for b in order[at + 1 :]]
+    # One row per term, so it depends on the number of features only: a bounded broadcast.
+    table = F.broadcast(df.sparkSession.createDataFrame(terms, "term string, _a int, _b int"))
+    # Each row becomes thousands, so even a small table is spread over many tasks.  A feature alone is its product with one.
+    values = df.repartition(_partitions(df)).select(key, F.concat(enc.values(), F.array(F.lit(1.0))).alias("_v"))
+    return values.crossJoin(table).select(key, "term", (F.col("_v")[F.col("_a")] * F.col("_v")[F.col("_b")]).alias("value"))
 
 
 def save_encoding(enc: Encoding, spark, path: str) -> None:

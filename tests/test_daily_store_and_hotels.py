@@ -67,6 +67,14 @@ def test_polynomial_terms(spark):
     assert terms == {"a": 3, "b": 2, "a^2": 9, "b^2": 4, "a*b": 6}
 
 
+def test_polynomial_terms_of_a_small_table_are_spread_over_tasks(spark):
+    rows = spark.range(100, numPartitions=1).selectExpr("CAST(id AS string) AS u", "CAST(id AS double) AS a")
+    encoding = features.fit_encoding(rows, features.FeatureSpec(categorical=(), numeric=("a",), scale=False))
+    terms = features.polynomial_long_form(encoding, rows, "u")
+    assert terms.groupBy(F.spark_partition_id()).count().count() > 1
+    assert terms.filter("term = 'a^2'").count() == 100 and terms.count() == 200
+
+
 def test_only_dependent_features_lack_an_inflation_factor(spark):
     rows = spark.createDataFrame([(float(i), 2.0 * i, float(i * i % 7)) for i in range(40)], "a double, b double, c double")
     found = {r["feature"]: r["vif"] for r in stats.variance_inflation(rows, {"s": ["a", "b", "c"]}).collect()}
