@@ -12,24 +12,25 @@ from ..functions import columns as C
 from .store import SnapshotStore, written
 
 EVENTS, LABEL = "events", "event_days"
-ROWS_PER_FILE = 2_000_000
+#: An event takes about 4 KB of memory while repeats are dropped.
+ROWS_PER_FILE = 125_000
 
 
 def write_days(events: DataFrame, store: SnapshotStore, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Publish ``events`` without repeats, split by UTC day; returns the rows read and written of each day.
 
-    Rows that agree in all columns are one event; null equals null.  Repeats
-    are dropped within map tasks first, so a row that was exported very often
-    crowds no task.  A day is then divided by a hash of its rows into as many
-    files as its size asks for.  The table published before stays in force
-    until the new one is complete.
+    Rows that agree in all columns are one event; null equals null.  Tasks take
+    ranges of days and of a hash of the rows, with about ``rows_per_file`` rows
+    each however many there are in all, and drop repeats there.  A row that was
+    exported very often is held once.  The table published before stays in
+    force until the new one is complete.
     """
     dated = events.select(*schemas.RAW_EVENT_COLUMNS, C.utc_day(F.col("event_timestamp")).alias("event_day"))
     days = written(dated.groupBy("event_day").agg(F.count("*").alias("rows_in")), "days")
-    # One row per day of the export: a bounded broadcast.
-    once = dated.distinct().join(F.broadcast(days), "event_day")
-    part = F.pmod(F.xxhash64(*schemas.RAW_EVENT_COLUMNS), F.ceil(F.col("rows_in") / rows_per_file))
-    once = once.repartition("event_day", part).drop("rows_in")
+    rows = days.agg(F.sum("rows_in")).first()[0] or 0
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, -(-rows // rows_per_file))
+    hashed = dated.withColumn("_hash", F.xxhash64(*schemas.RAW_EVENT_COLUMNS))
+    once = hashed.repartitionByRange(tasks, "event_day", "_hash").distinct().drop("_hash")
     snapshot = store.begin(LABEL)
     kept = snapshot.write(EVENTS, once, partition_by=["event_day"])
     snapshot.commit()

@@ -6,6 +6,7 @@ import os
 
 import pytest
 from conftest import assert_same_bag, data_dir
+from pyspark.sql import functions as F
 
 from staywise import schemas
 from staywise.operators import attribution, visit_sql
@@ -77,3 +78,12 @@ def test_event_days_are_replaced_and_read_alone(spark):
     assert whole.exceptAll(events.distinct()).count() == 0 and whole.count() == events.distinct().count()
     assert archive.write_days(whole, store).filter("rows_in <> rows_written").count() == 0
     assert archive.read_days(store, *always).count() == whole.count()
+
+
+def test_more_events_make_more_tasks_not_larger_ones(spark):
+    store = scratch_store(spark, "event_days_test")
+    events = open_export(spark, data_dir("sf0.001")).events
+    archive.write_days(events, store, rows_per_file=20)
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    written = store.latest().read(archive.EVENTS).groupBy(task.alias("task")).count()
+    assert written.agg(F.max("count")).first()[0] < 60 and written.agg(F.sum("count")).first()[0] == events.distinct().count()
